@@ -47,3 +47,27 @@ def access_session_count(spark: SparkSession, feed_dir: str, out_dir: str | None
     result = materialize(session_counts(visits(spark, feed_dir)), f"{out_dir}/table")
     write_lines(result, f"{out_dir}/lines")
     return result
+
+
+# Reference SQL (DuckDB) over the raw ``access_feed`` table, used to check the jobs above.
+VISITS_SQL = r"""
+WITH cut AS (
+  SELECT line_id, received_at, string_split(regexp_replace(line, ',+$', ''), ',') AS f FROM access_feed
+)
+SELECT line_id, received_at, f[1] AS session_id, f[2] AS uri, TRY_CAST(f[3] AS BIGINT) AS timestamp
+FROM cut
+WHERE len(f) >= 3 AND regexp_full_match(f[3], '[+-]?[0-9]+') AND TRY_CAST(f[3] AS BIGINT) IS NOT NULL
+"""
+
+ACCESS_SESSION_COUNT_SQL = f"""
+WITH visits AS ({VISITS_SQL}),
+o AS (SELECT session_id, timestamp,
+             CASE WHEN timestamp - lag(timestamp) OVER (PARTITION BY session_id ORDER BY timestamp) <= 60000
+                  THEN 0 ELSE 1 END AS brk
+      FROM visits),
+s AS (SELECT *, sum(brk) OVER (PARTITION BY session_id ORDER BY timestamp
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM o)
+SELECT session_id, make_timestamp(min(timestamp) * 1000) AS session_start,
+       make_timestamp((max(timestamp) + 60000) * 1000) AS session_end, count(*) AS visits
+FROM s GROUP BY session_id, sid
+"""

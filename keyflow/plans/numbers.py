@@ -122,3 +122,26 @@ def sequence_person_load(spark: SparkSession, feed_dir: str, jdbc_url: str | Non
     if jdbc_url is not None:
         write_jdbc(people, jdbc_url, "person", properties or {})
     return people
+
+
+# Reference SQL (DuckDB) over the raw ``number_feeds`` table, used to check the generated ranges.
+GENERATED_ELEMENTS_SQL = """
+SELECT i AS index, 'Elements-> ' || CAST(i AS VARCHAR) AS element
+FROM range((SELECT count(*) FROM number_feeds)) t(i)
+"""
+
+SEQUENCE_SCALE_SQL = """
+SELECT n * 3 AS value FROM range(10, 10 + (SELECT count(*) FROM number_feeds)) t(n)
+"""
+
+PARTITIONED_RANGE_SQL = """
+WITH p AS (SELECT count(*) AS r, greatest(1, count(*) // 4) AS chunk FROM number_feeds)
+SELECT CAST(least((v - 10) // chunk, 3) AS INTEGER) AS task, v AS value
+FROM p, range(10, 10 + (SELECT r FROM p)) t(v)
+"""
+
+SEQUENCE_PERSON_LOAD_SQL = """
+SELECT CAST(n AS INTEGER) AS id, CAST(n AS INTEGER) AS age, 'name ' || CAST(n AS VARCHAR) AS name,
+       'address ' || CAST(n AS VARCHAR) AS address
+FROM range(1, 1 + (SELECT count(*) FROM number_feeds)) t(n)
+"""

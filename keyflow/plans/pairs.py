@@ -120,3 +120,80 @@ def running_sum(rows: DataFrame) -> DataFrame:
 
 def pair_running_sum(spark: SparkSession, feed_dir: str) -> DataFrame:
     return running_sum(pairs(spark, feed_dir))
+
+
+# Reference SQL (DuckDB) over the raw ``pair_feed`` table, used to check the jobs above.
+PAIRS_SQL = r"""
+WITH cut AS (
+  SELECT line_id, received_at,
+         regexp_split_to_array(regexp_replace(line, '[ \t\n\x0B\f\r]+$', ''), '[ \t\n\x0B\f\r]+') AS f
+  FROM pair_feed
+)
+SELECT line_id, received_at, f[1] AS key, TRY_CAST(f[2] AS BIGINT) AS value
+FROM cut
+WHERE len(f) >= 2 AND regexp_full_match(f[2], '[+-]?[0-9]+') AND TRY_CAST(f[2] AS BIGINT) IS NOT NULL
+"""
+
+PAIR_TUMBLING_SUM_SQL = f"""
+WITH pairs AS ({PAIRS_SQL}),
+w AS (SELECT *, epoch_us(received_at) - epoch_us(received_at) % 30000000 AS ws FROM pairs)
+SELECT key, make_timestamp(ws) AS window_start, make_timestamp(ws + 30000000) AS window_end,
+       CAST(sum(value) AS BIGINT) AS value_sum
+FROM w GROUP BY key, ws
+"""
+
+PAIR_SLIDING_SUM_SQL = f"""
+WITH pairs AS ({PAIRS_SQL}),
+w AS (SELECT p.*, epoch_us(received_at) - epoch_us(received_at) % 5000000 - o.off AS ws
+      FROM pairs p CROSS JOIN (SELECT unnest(range(0, 30000000, 5000000)) AS off) o)
+SELECT key, make_timestamp(ws) AS window_start, make_timestamp(ws + 30000000) AS window_end,
+       CAST(sum(value) AS BIGINT) AS value_sum
+FROM w GROUP BY key, ws
+"""
+
+PAIR_WINDOW_ALL_SUM_SQL = f"""
+WITH pairs AS ({PAIRS_SQL}),
+w AS (SELECT *, epoch_us(received_at) - epoch_us(received_at) % 30000000 AS ws FROM pairs)
+SELECT make_timestamp(ws) AS window_start, make_timestamp(ws + 30000000) AS window_end,
+       CAST(sum(value) AS BIGINT) AS value_sum
+FROM w GROUP BY ws
+"""
+
+PAIR_SESSION_SUM_SQL = f"""
+WITH pairs AS ({PAIRS_SQL}),
+o AS (SELECT key, value, epoch_us(received_at) AS us,
+             CASE WHEN epoch_us(received_at) - lag(epoch_us(received_at)) OVER (PARTITION BY key ORDER BY received_at)
+                       <= 60000000 THEN 0 ELSE 1 END AS brk
+      FROM pairs),
+s AS (SELECT *, sum(brk) OVER (PARTITION BY key ORDER BY us ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
+      FROM o)
+SELECT key, make_timestamp(min(us)) AS session_start, make_timestamp(max(us) + 60000000) AS session_end,
+       CAST(sum(value) AS BIGINT) AS value_sum
+FROM s GROUP BY key, sid
+"""
+
+PAIR_COUNT_TUMBLING_SUM_SQL = f"""
+WITH pairs AS ({PAIRS_SQL}),
+n AS (SELECT *, row_number() OVER (PARTITION BY key ORDER BY line_id) AS rn FROM pairs)
+SELECT key, CAST((rn - 1) // 10 + 1 AS BIGINT) AS group_no, CAST(sum(value) AS BIGINT) AS value_sum
+FROM n GROUP BY key, (rn - 1) // 10 HAVING count(*) = 10
+"""
+
+PAIR_COUNT_SLIDING_SUM_SQL = f"""
+WITH pairs AS ({PAIRS_SQL}),
+n AS (SELECT key, row_number() OVER (PARTITION BY key ORDER BY line_id) AS rn,
+             sum(value) OVER (PARTITION BY key ORDER BY line_id ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) AS s
+      FROM pairs)
+SELECT key, CAST(rn AS BIGINT) AS row_no, CAST(s AS BIGINT) AS value_sum FROM n WHERE rn % 3 = 0
+"""
+
+PAIR_RUNNING_SUM_SQL = f"""
+WITH pairs AS ({PAIRS_SQL})
+SELECT line_id, key, CAST(sum(value) OVER (PARTITION BY key ORDER BY line_id
+                                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS value_sum
+FROM pairs
+"""
+
+KEY_BY_SQL = f"""
+WITH pairs AS ({PAIRS_SQL}) SELECT line_id, key, value FROM pairs
+"""

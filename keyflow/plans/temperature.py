@@ -112,3 +112,53 @@ def every_n_max(reads: DataFrame, n: int = 5) -> DataFrame:
 
 def city_max_every_five(spark: SparkSession, feed_dir: str) -> DataFrame:
     return every_n_max(readings(spark, feed_dir), 5)
+
+
+# Reference SQL (DuckDB) over the raw ``temperature_feed`` table, used to check the jobs above.
+READINGS_SQL = r"""
+WITH cut AS (
+  SELECT line_id, received_at, string_split(regexp_replace(line, ',+$', ''), ',') AS f FROM temperature_feed
+), typed AS (
+  SELECT line_id, received_at, f[1] AS city,
+         regexp_replace(f[2], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS t_text,
+         f[3] AS ts_text, len(f) AS n
+  FROM cut
+)
+SELECT line_id, received_at, city,
+       TRY_CAST(t_text AS FLOAT) AS temperature, TRY_CAST(ts_text AS BIGINT) AS timestamp
+FROM typed
+WHERE n >= 3
+  AND regexp_full_match(t_text, '[+-]?(NaN|Infinity|([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?)')
+  AND regexp_full_match(ts_text, '[+-]?[0-9]+')
+  AND TRY_CAST(ts_text AS BIGINT) IS NOT NULL
+"""
+
+CITY_TUMBLING_MAX_SQL = f"""
+WITH readings AS ({READINGS_SQL}),
+w AS (SELECT *, timestamp - (((timestamp % 60000) + 60000) % 60000) AS ws FROM readings)
+SELECT city, make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + 60000) * 1000) AS window_end,
+       max(temperature) AS temperature, min(timestamp) AS timestamp
+FROM w GROUP BY city, ws
+"""
+
+CITY_SLIDING_MAX_SQL = f"""
+WITH readings AS ({READINGS_SQL}),
+w AS (SELECT r.*, timestamp - (((timestamp % 30000) + 30000) % 30000) - o.off AS ws
+      FROM readings r CROSS JOIN (SELECT unnest([0, 30000]) AS off) o)
+SELECT city, make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + 60000) * 1000) AS window_end,
+       max(temperature) AS temperature, min(timestamp) AS timestamp
+FROM w GROUP BY city, ws
+"""
+
+CITY_MAX_TEMPERATURE_SQL = f"""
+WITH readings AS ({READINGS_SQL})
+SELECT city, max(temperature) AS temperature FROM readings GROUP BY city
+"""
+
+CITY_MAX_EVERY_FIVE_SQL = f"""
+WITH readings AS ({READINGS_SQL}),
+n AS (SELECT *, row_number() OVER (PARTITION BY city ORDER BY line_id) AS rn FROM readings)
+SELECT city, CAST((rn - 1) // 5 + 1 AS BIGINT) AS group_no, max(temperature) AS temperature,
+       arg_min(timestamp, line_id) AS timestamp
+FROM n GROUP BY city, (rn - 1) // 5 HAVING count(*) = 5
+"""

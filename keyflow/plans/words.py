@@ -112,3 +112,58 @@ def color_word_expand(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, feed_dir: str) -> DataFrame:
     return tokens(spark, feed_dir)
+
+
+# Reference SQL (DuckDB) over the raw ``text_files`` table, used to check the jobs above.
+LINES_SQL = r"""
+WITH norm AS (
+  SELECT file_name, modified_at, replace(content, chr(13) || chr(10), chr(10)) AS c FROM text_files
+), body AS (
+  SELECT file_name, modified_at,
+         CASE WHEN suffix(c, chr(10)) THEN c[1:length(c) - 1] ELSE c END AS b, length(c) AS n FROM norm
+), arr AS (
+  SELECT file_name, modified_at, string_split(b, chr(10)) AS ls FROM body WHERE n > 0
+)
+SELECT file_name, modified_at, CAST(generate_subscripts(ls, 1) AS INTEGER) AS line_no, unnest(ls) AS line FROM arr
+"""
+
+TOKENS_SQL = f"""
+WITH lines AS ({LINES_SQL}),
+parts AS (
+  SELECT file_name, modified_at, line_no, line,
+         CASE WHEN line = '' THEN [''] ELSE
+           list_filter(regexp_split_to_array(line, '[ \\t\\n\\x0B\\f\\r]+'),
+                       lambda x, i: x <> '' OR (i = 1 AND regexp_matches(line, '[^ \\t\\n\\x0B\\f\\r]')))
+         END AS toks
+  FROM lines
+)
+SELECT file_name, modified_at, line_no, CAST(generate_subscripts(toks, 1) AS INTEGER) AS position,
+       unnest(toks) AS token
+FROM parts
+"""
+
+TEXT_SCAN_SQL = f"WITH lines AS ({LINES_SQL}) SELECT file_name, line_no, line FROM lines"
+
+TOKENIZE_SQL = f"WITH t AS ({TOKENS_SQL}) SELECT file_name, line_no, position, token FROM t"
+
+WORD_COUNT_BATCH_SQL = f"WITH t AS ({TOKENS_SQL}) SELECT token AS word, count(*) AS count FROM t GROUP BY token"
+
+WORD_COUNT_RUNNING_SQL = f"""
+WITH t AS ({TOKENS_SQL})
+SELECT file_name, line_no, position, token AS word,
+       count(*) OVER (PARTITION BY token ORDER BY modified_at, file_name, line_no, position
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS count
+FROM t
+"""
+
+LONG_WORD_FILTER_SQL = f"""
+WITH t AS ({TOKENS_SQL}) SELECT file_name, line_no, position, token FROM t WHERE length(token) >= 5
+"""
+
+COLOR_WORD_EXPAND_SQL = f"""
+WITH t AS ({TOKENS_SQL})
+SELECT file_name, line_no, position, 1 AS copy, 'WHITE' AS word FROM t WHERE token = 'white'
+UNION ALL
+SELECT file_name, line_no, position, c AS copy, 'black' AS word
+FROM t CROSS JOIN (SELECT unnest([1, 2]) AS c) WHERE token = 'black'
+"""
