@@ -81,11 +81,34 @@ def _cooldown_chain(times: np.ndarray, last: int | None, cooldown: int) -> tuple
     return fired, last
 
 
+def fold_key(clock_ms: np.ndarray, bits: Sequence[np.ndarray], specs: Sequence[tuple[str, int, int]],
+             counters: list[int], last: list[int | None]) -> list[tuple[str, int]]:
+    """Run all rules over one key's rows (in order), updating ``counters`` and ``last`` in place.
+
+    Returns the fired ``(alarm_type, clock_ms)`` pairs.
+    """
+    fired_all: list[tuple[str, int]] = []
+    for r, (alarm_type, cooldown, nth) in enumerate(specs):
+        cond = bits[r]
+        if nth:
+            cand, counters[r] = _streak_candidates(cond, counters[r], nth)
+        else:
+            cand = cond
+        if not cand.any():
+            continue
+        fired, last[r] = _cooldown_chain(clock_ms[cand], last[r], cooldown)
+        fired_all.extend((alarm_type, t) for t in fired)
+    return fired_all
+
+
+def mask_bits(mask: np.ndarray, n_rules: int) -> list[np.ndarray]:
+    return [(mask >> r) & 1 == 1 for r in range(n_rules)]
+
+
 def fold_rules(batches: Iterator[pd.DataFrame], specs: Sequence[tuple[str, int, int]]) -> Iterator[pd.DataFrame]:
     """Evaluate rules over batches of rows sorted by (key, clock, tiebreak).
 
     Columns: ``k`` key, ``u`` clock in epoch microseconds, ``mask`` rule bits.
-
     ``specs`` holds ``(alarm_type, cooldown_ms, every_nth or 0)`` per rule, in
     bit order of the ``mask`` column. Yields ``(plate, alarm_type, timestamp)`` rows.
     """
@@ -98,8 +121,7 @@ def fold_rules(batches: Iterator[pd.DataFrame], specs: Sequence[tuple[str, int,
             continue
         keys = pdf["k"].to_numpy(dtype=object)
         clock = np.floor_divide(pdf["u"].to_numpy(dtype=np.int64), 1000)
-        mask = pdf["mask"].to_numpy(dtype=np.int64)
-        bits = [(mask >> r) & 1 == 1 for r in range(n_rules)]
+        bits = mask_bits(pdf["mask"].to_numpy(dtype=np.int64), n_rules)
         n = len(pdf)
         change = np.flatnonzero(keys[1:] != keys[:-1]) + 1
         starts = np.concatenate(([0], change))
@@ -113,25 +135,27 @@ def fold_rules(batches: Iterator[pd.DataFrame], specs: Sequence[tuple[str, int,
                 carry_key = key
                 counters = [0] * n_rules
                 last = [None] * n_rules
-            seg_clock = clock[s:e]
-            for r, (alarm_type, cooldown, nth) in enumerate(specs):
-                cond = bits[r][s:e]
-                if nth:
-                    cand, counters[r] = _streak_candidates(cond, counters[r], nth)
-                else:
-                    cand = cond
-                if not cand.any():
-                    continue
-                fired, last[r] = _cooldown_chain(seg_clock[cand], last[r], cooldown)
-                if fired:
-                    out_k.extend([key] * len(fired))
-                    out_type.extend([alarm_type] * len(fired))
-                    out_t.extend(fired)
+            fired = fold_key(clock[s:e], [b[s:e] for b in bits], specs, counters, last)
+            out_k.extend([key] * len(fired))
+            out_type.extend(a for a, _ in fired)
+            out_t.extend(t for _, t in fired)
         if out_t:
             yield pd.DataFrame({"plate": out_k, "alarm_type": out_type,
                                 "timestamp": np.asarray(out_t, dtype=np.int64)})
 
 
+def rule_mask(rules: Sequence[Rule]) -> Column:
+    """One int per row with bit i set when rule i's condition holds."""
+    mask = F.lit(0)
+    for bit, rule in enumerate(rules):
+        mask = mask + F.when(F.coalesce(rule.condition, F.lit(False)), F.lit(1 << bit)).otherwise(F.lit(0))
+    return mask.cast("int")
+
+
+def rule_specs(rules: Sequence[Rule]) -> list[tuple[str, int, int]]:
+    return [(r.alarm_type, int(r.cooldown_ms), int(r.every_nth or 0)) for r in rules]
+
+
 def detect(df: DataFrame, rules: Sequence[Rule], key: str = "plate", clock: str = "received_at",
            tiebreak: str = "msg_id", num_partitions: int | None = None) -> DataFrame:
     """Fired alarms ``(plate, alarm_type, timestamp)`` of ``rules`` over ``df``.
@@ -143,16 +167,13 @@ def detect(df: DataFrame, rules: Sequence[Rule], key: str = "plate", clock: str
     """
     if not rules:
         raise ValueError("detect needs at least one rule")
-    mask = F.lit(0)
-    for bit, rule in enumerate(rules):
-        mask = mask + F.when(F.coalesce(rule.condition, F.lit(False)), F.lit(1 << bit)).otherwise(F.lit(0))
     narrow = df.select(F.col(key).alias("k"), F.unix_micros(F.col(clock)).alias("u"),
-                       F.col(tiebreak).alias("o"), mask.cast("int").alias("mask"))
+                       F.col(tiebreak).alias("o"), rule_mask(rules).alias("mask"))
     if not any(rule.every_nth for rule in rules):
         # Without run-counting rules only candidate rows matter; drop the rest
         # before the shuffle.
         narrow = narrow.where(F.col("mask") != 0)
     parts = [num_partitions] if num_partitions else []
     ordered = narrow.repartition(*parts, "k").sortWithinPartitions("k", "u", "o")
-    specs = [(r.alarm_type, int(r.cooldown_ms), int(r.every_nth or 0)) for r in rules]
+    specs = rule_specs(rules)
     return ordered.mapInPandas(lambda it: fold_rules(it, specs), ALARM_SCHEMA)
