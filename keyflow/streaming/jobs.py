@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from keyflow.plans import access, persons, temperature, words
 from keyflow.sinks.tables import append_once
+from keyflow.streaming.clock import stamp
 from keyflow.streaming.keyed_state import keyed_fold
 from keyflow.streaming.sinks import start_table_sink
 
@@ -26,7 +27,7 @@ from keyflow.streaming.sinks import start_table_sink
 def readings_window_max(feed_stream: DataFrame, size: str, slide: str | None, delay: str) -> DataFrame:
     """Per-city window maxima over a stream of raw temperature lines, emitted when windows close."""
     reads = temperature.parse_readings(feed_stream).rows
-    timed = reads.withColumn("ts", F.timestamp_millis("timestamp")).withWatermark("ts", delay)
+    timed = stamp(reads, F.timestamp_millis("timestamp"), delay)
     win = F.window("ts", size, slide) if slide else F.window("ts", size)
     grouped = timed.groupBy("city", win.alias("w"))
     return grouped.agg(F.max("temperature").alias("temperature"), F.min("timestamp").alias("timestamp")).select(
@@ -43,7 +44,7 @@ def start_city_window_max(feed_stream: DataFrame, table: str, checkpoint_dir: st
 def access_sessions(feed_stream: DataFrame, gap: str = "60 seconds", delay: str = "7 days") -> DataFrame:
     """Visits per session over a stream of raw access lines, each session emitted once it has closed."""
     visits = access.parse_access_log(feed_stream).rows
-    timed = visits.withColumn("ts", F.timestamp_millis("timestamp")).withWatermark("ts", delay)
+    timed = stamp(visits, F.timestamp_millis("timestamp"), delay)
     grouped = timed.groupBy("session_id", F.session_window("ts", gap).alias("s"))
     return grouped.agg(F.count(F.lit(1)).alias("visits")).select(
         "session_id", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"), "visits")
