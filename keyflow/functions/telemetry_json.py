@@ -19,7 +19,7 @@ value's JSON type; ``schema_of_variant`` then selects the conversion.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PLACEHOLDER_PLATE = "unknown"
@@ -34,58 +34,82 @@ _JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"
 _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 
-def _number(v: Column) -> tuple[Column, Column]:
-    """(value, ok) for a 32-bit number field held in a variant."""
-    kind = F.schema_of_variant(v)
+def _number(v: Column, kind: Column) -> Column:
+    """A 32-bit number field held in a variant; null when the value is not acceptable."""
     as_text = F.try_variant_get(v, "$", "string")
-    value = (
+    return (
         F.when(v.isNull(), F.lit(0))
         .when(kind.isin(_INTEGER_TYPES), F.try_variant_get(v, "$", "int"))
         .when(kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT"),
               F.try_variant_get(v, "$", "double").try_cast("int"))
         .when(kind == "STRING", F.when(as_text.rlike(r"^[+-]?[0-9]+$"), as_text.try_cast("int")))
     )
-    return F.coalesce(value, F.lit(0)), value.isNotNull()
 
 
-def _flag(v: Column) -> tuple[Column, Column]:
-    """(value, ok) for a flag field held in a variant."""
-    kind = F.schema_of_variant(v)
+def _flag(v: Column, kind: Column) -> Column:
+    """A flag field held in a variant; null when the value is not acceptable."""
     as_text = F.try_variant_get(v, "$", "string")
-    value = (
+    return (
         F.when(v.isNull(), F.lit(False))
         .when(kind == "BOOLEAN", F.try_variant_get(v, "$", "boolean"))
         .when(kind == "STRING", F.when(as_text == "true", F.lit(True)).when(as_text == "false", F.lit(False)))
         .when(kind.isin(_INTEGER_TYPES), F.try_variant_get(v, "$", "decimal(38,0)") != 0)
     )
-    return F.coalesce(value, F.lit(False)), value.isNotNull()
+
+
+def parse_telemetry_lines(df: DataFrame, line_col: str, keep: list[str]) -> DataFrame:
+    """``keep`` columns, then plate, the three flags, the three numbers and ``parse_ok``.
+
+    Planned as successive projections (parse once, type once, convert once,
+    then choose) so that no step's expression is evaluated more than once per row.
+    """
+    line = F.col(line_col)
+    parsed = df.select(*keep, F.from_json(line, _VARIANT_STRUCT, _JSON_OPTIONS).alias("_j"),
+                       F.json_object_keys(line).alias("_keys"))
+    typed = parsed.select(
+        *keep, "_j",
+        F.coalesce(F.col("_keys").isNotNull() & F.forall("_keys", lambda k: k.isin(KNOWN_KEYS)),
+                   F.lit(False)).alias("_keys_ok"),
+        *[F.schema_of_variant(F.col("_j")[k]).alias(f"_k_{k}") for k in KNOWN_KEYS])
+    converted = typed.select(
+        *keep, "_keys_ok",
+        F.when(F.col("_k_plate") == "STRING", F.try_variant_get(F.col("_j")["plate"], "$", "string")).alias("_plate"),
+        *[_flag(F.col("_j")[k], F.col(f"_k_{k}")).alias(f"_v_{name}") for k, name in FLAG_FIELDS],
+        *[_number(F.col("_j")[k], F.col(f"_k_{k}")).alias(f"_v_{name}") for k, name in NUMBER_FIELDS])
+    fields = [name for _, name in FLAG_FIELDS + NUMBER_FIELDS]
+    ok = F.col("_keys_ok") & F.col("_plate").isNotNull()
+    for name in fields:
+        ok = ok & F.col(f"_v_{name}").isNotNull()
+    checked = converted.select(*keep, "_plate", *[f"_v_{n}" for n in fields], F.coalesce(ok, F.lit(False)).alias("_ok"))
+    flag_names = {name for _, name in FLAG_FIELDS}
+    out = [F.when(F.col("_ok"), F.col("_plate")).otherwise(F.lit(PLACEHOLDER_PLATE)).alias("plate")]
+    for name in fields:
+        default = F.lit(False) if name in flag_names else F.lit(0)
+        out.append(F.when(F.col("_ok"), F.col(f"_v_{name}")).otherwise(default).alias(name))
+    return checked.select(*keep, *out, F.col("_ok").alias("parse_ok"))
 
 
 def telemetry_columns(line: Column) -> list[Column]:
-    """Columns plate, the three flags, the three numbers and parse_ok for a raw line."""
+    """Columns plate, the three flags, the three numbers and parse_ok for a raw line, as one projection.
+
+    Prefer :func:`parse_telemetry_lines` on DataFrames: it plans the same
+    logic as staged projections and evaluates the JSON parse once per row.
+    """
     parsed = F.from_json(line, _VARIANT_STRUCT, _JSON_OPTIONS)
     keys = F.json_object_keys(line)
-    keys_ok = keys.isNotNull() & F.forall(keys, lambda k: k.isin(KNOWN_KEYS))
-
-    plate_v = parsed["plate"]
-    plate_ok = F.schema_of_variant(plate_v) == "STRING"
-    ok = F.coalesce(keys_ok & plate_ok, F.lit(False))
-    values: list[tuple[str, Column]] = []
+    ok = F.coalesce(keys.isNotNull() & F.forall(keys, lambda k: k.isin(KNOWN_KEYS)), F.lit(False))
+    ok = ok & (F.schema_of_variant(parsed["plate"]) == "STRING")
+    values = []
     for key, name in FLAG_FIELDS:
-        value, field_ok = _flag(parsed[key])
-        ok = ok & field_ok
-        values.append((name, value))
+        value = _flag(parsed[key], F.schema_of_variant(parsed[key]))
+        ok = ok & value.isNotNull()
+        values.append((name, value, F.lit(False)))
     for key, name in NUMBER_FIELDS:
-        value, field_ok = _number(parsed[key])
-        ok = ok & field_ok
-        values.append((name, value))
+        value = _number(parsed[key], F.schema_of_variant(parsed[key]))
+        ok = ok & value.isNotNull()
+        values.append((name, value, F.lit(0)))
     ok = F.coalesce(ok, F.lit(False))
-
-    plate = F.try_variant_get(plate_v, "$", "string")
+    plate = F.try_variant_get(parsed["plate"], "$", "string")
     out = [F.when(ok, plate).otherwise(F.lit(PLACEHOLDER_PLATE)).alias("plate")]
-    flag_names = {name for _, name in FLAG_FIELDS}
-    for name, value in values:
-        default = F.lit(False) if name in flag_names else F.lit(0)
-        out.append(F.when(ok, value).otherwise(default).alias(name))
-    out.append(ok.alias("parse_ok"))
-    return out
+    out += [F.when(ok, value).otherwise(default).alias(name) for name, value, default in values]
+    return out + [ok.alias("parse_ok")]

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from keyflow import schemas
 from keyflow.functions.formatting import epoch_millis
-from keyflow.functions.telemetry_json import telemetry_columns
-from keyflow.session import output_dir
+from keyflow.functions.telemetry_json import parse_telemetry_lines
+from keyflow.session import materialize, output_dir, spread
 from keyflow.operators.alarms import Rule, detect
 from keyflow.sinks.tables import append_once, read_table
 from keyflow.sources.tables import read_feed
@@ -52,10 +52,9 @@ def rule(alarm_type: str) -> Rule:
 
 def parse_telemetry(feed: DataFrame, keep_line: bool = False) -> DataFrame:
     """Typed telemetry rows, one per feed row; unreadable lines become placeholder rows."""
-    cols = [F.col("msg_id"), F.col("received_at"), *telemetry_columns(F.col("line"))]
-    if keep_line:
-        cols.append(F.col("line"))
-    return feed.select(*cols)
+    parsed = parse_telemetry_lines(spread(feed), "line", ["msg_id", "received_at"] + (["line"] if keep_line else []))
+    cols = [c for c in parsed.columns if c != "line"] + (["line"] if keep_line else [])
+    return parsed.select(*cols)
 
 
 def log_unreadable(parsed_with_line: DataFrame, log_dir: str) -> None:
@@ -69,7 +68,9 @@ def telemetry_parse(spark: SparkSession, feed_dir: str, log_dir: str | None = No
 
     Without ``log_dir`` the log goes to a fresh folder under the checkpoint root.
     """
-    parsed = parse_telemetry(read_feed(spark, feed_dir, "telemetry_feed"), keep_line=True)
+    run_dir = output_dir(spark, "telemetry-parse", None)
+    parsed = materialize(parse_telemetry(read_feed(spark, feed_dir, "telemetry_feed"), keep_line=True),
+                         f"{run_dir}/parsed")
     log_unreadable(parsed, output_dir(spark, "telemetry-unreadable", log_dir))
     return parsed.drop("line")
 
@@ -147,7 +148,7 @@ def alarm_hourly_counts(spark: SparkSession, feed_dir: str) -> DataFrame:
 def telemetry_parse_quality(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Lines, parsed lines and placeholder rows per gateway and UTC hour."""
     feed = read_feed(spark, feed_dir, "telemetry_feed")
-    parsed = feed.select("gateway", "received_at", telemetry_columns(F.col("line"))[-1])
+    parsed = parse_telemetry_lines(spread(feed), "line", ["gateway", "received_at"])
     grouped = parsed.groupBy("gateway", F.window("received_at", "1 hour").alias("w"))
     ok = F.col("parse_ok").cast("long")
     return grouped.agg(F.count(F.lit(1)).alias("lines"), F.sum(ok).alias("parsed"),
