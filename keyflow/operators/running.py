@@ -33,14 +33,21 @@ def keyed_running(df: DataFrame, key: Sequence[str], chunk: Sequence[str], order
         local = local.withColumn(
             "_lsum", F.sum(value).over(local_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
 
-    totals_aggs = [F.count(F.lit(1)).alias("_cn")]
+    # Totals come from the numbered rows, which are already partitioned by (key, chunk):
+    # no new exchange, and the input is scanned once (the exchange is reused).
+    totals_aggs = [F.max("_lpos").alias("_cn")]
     if value is not None:
         totals_aggs.append(F.sum(F.coalesce(F.col(value), F.lit(0))).alias("_cs"))
-    totals = df.groupBy(*key, *chunk).agg(*totals_aggs)
+    totals = local.groupBy(*key, *chunk).agg(*totals_aggs)
     before = Window.partitionBy(*key).orderBy(*chunk).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*key, *chunk, F.coalesce(F.sum("_cn").over(before), F.lit(0)).alias("_pn"),
+    cols = [*key, *chunk]
+    offsets = totals.select(*[F.col(c).alias(f"_o_{i}") for i, c in enumerate(cols)],
+                            F.coalesce(F.sum("_cn").over(before), F.lit(0)).alias("_pn"),
                             *([F.coalesce(F.sum("_cs").over(before), F.lit(0)).alias("_ps")] if value else []))
-    joined = local.join(offsets, on=[*key, *chunk], how="inner")
+    # Null-safe equality: a null key or chunk is a group like any other, and no
+    # null filter is inferred into one branch only, so both branches share one scan.
+    cond = [F.col(c).eqNullSafe(F.col(f"_o_{i}")) for i, c in enumerate(cols)]
+    joined = local.join(offsets, on=cond, how="inner").drop(*[f"_o_{i}" for i in range(len(cols))])
     out = joined.withColumn(position_as, F.col("_lpos") + F.col("_pn"))
     if value is not None:
         out = out.withColumn(sum_as, F.col("_lsum") + F.col("_ps"))
