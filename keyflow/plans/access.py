@@ -49,7 +49,7 @@ def access_session_count(spark: SparkSession, feed_dir: str, out_dir: str | None
     return result
 
 
-# Reference SQL (DuckDB) over the raw ``access_feed`` table, used to check the jobs above.
+# DuckDB SQL computing the same results from the raw ``access_feed`` table, used to check the jobs above.
 VISITS_SQL = r"""
 WITH cut AS (
   SELECT line_id, received_at, string_split(regexp_replace(line, ',+$', ''), ',') AS f FROM access_feed

@@ -1,7 +1,7 @@
 """Jobs that run user functions through the hooks of :mod:`keyflow.operators.udfs`.
 
 Each job pairs a hook with a small user function over a feed table, as a
-working example of the hook's contract.
+working example of what the hook passes and expects.
 """
 
 from __future__ import annotations

@@ -124,7 +124,7 @@ def sequence_person_load(spark: SparkSession, feed_dir: str, jdbc_url: str | Non
     return people
 
 
-# Reference SQL (DuckDB) over the raw ``number_feeds`` table, used to check the generated ranges.
+# DuckDB SQL computing the same results from the raw ``number_feeds`` table, used to check the generated ranges.
 GENERATED_ELEMENTS_SQL = """
 SELECT i AS index, 'Elements-> ' || CAST(i AS VARCHAR) AS element
 FROM range((SELECT count(*) FROM number_feeds)) t(i)

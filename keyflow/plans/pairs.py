@@ -122,7 +122,7 @@ def pair_running_sum(spark: SparkSession, feed_dir: str) -> DataFrame:
     return running_sum(pairs(spark, feed_dir))
 
 
-# Reference SQL (DuckDB) over the raw ``pair_feed`` table, used to check the jobs above.
+# DuckDB SQL computing the same results from the raw ``pair_feed`` table, used to check the jobs above.
 PAIRS_SQL = r"""
 WITH cut AS (
   SELECT line_id, received_at,

@@ -114,7 +114,7 @@ def city_max_every_five(spark: SparkSession, feed_dir: str) -> DataFrame:
     return every_n_max(readings(spark, feed_dir), 5)
 
 
-# Reference SQL (DuckDB) over the raw ``temperature_feed`` table, used to check the jobs above.
+# DuckDB SQL computing the same results from the raw ``temperature_feed`` table, used to check the jobs above.
 READINGS_SQL = r"""
 WITH cut AS (
   SELECT line_id, received_at, string_split(regexp_replace(line, ',+$', ''), ',') AS f FROM temperature_feed

@@ -114,7 +114,7 @@ def tokenize(spark: SparkSession, feed_dir: str) -> DataFrame:
     return tokens(spark, feed_dir)
 
 
-# Reference SQL (DuckDB) over the raw ``text_files`` table, used to check the jobs above.
+# DuckDB SQL computing the same results from the raw ``text_files`` table, used to check the jobs above.
 LINES_SQL = r"""
 WITH norm AS (
   SELECT file_name, modified_at, replace(content, chr(13) || chr(10), chr(10)) AS c FROM text_files

@@ -80,7 +80,7 @@ RULES = [
 
 
 def alarms(rows, rules=RULES):
-    """Sequential reference fold. rows: dicts with plate, t_us, msg_id and parsed fields."""
+    """Sequential fold, one row at a time. rows: dicts with plate, t_us, msg_id and parsed fields."""
     out = []
     last = {}
     streak = {}

@@ -1,4 +1,4 @@
-"""Run reference SQL in DuckDB over the raw tables and compare with Spark results as multisets."""
+"""Run check SQL in DuckDB over the raw tables and compare with Spark results as multisets."""
 
 from __future__ import annotations
 
