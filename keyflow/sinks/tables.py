@@ -30,14 +30,15 @@ def commit_path(table: str, commit_id: str) -> str:
 def append_once(df: DataFrame, table: str, commit_id: str) -> bool:
     """Write ``df`` as commit ``commit_id`` of ``table`` unless that commit already exists.
 
-    Returns True when this call wrote the commit. A commit folder without its
-    ``_SUCCESS`` marker is a leftover of a failed attempt of the same commit and
-    is replaced.
+    Returns True when this call wrote the commit. Nothing is ever deleted: a
+    failed attempt leaves only Spark's hidden ``_temporary`` folder behind
+    (task output is moved into place at job commit), and the retry writes its
+    files next to it.
     """
     target = commit_path(table, commit_id)
     if path_exists(df.sparkSession, f"{target}/_SUCCESS"):
         return False
-    df.write.mode("overwrite").parquet(target)
+    df.write.mode("append").parquet(target)
     return True
 
 
