@@ -24,7 +24,7 @@ from keyflow.session import materialize, work_dir
 LABELLED_ROWS, MODEL_WORDS = 50_000, 50_000
 #: Least log-odds and z-score of a word that gets a score of its own.
 LEAST_ODDS, LEAST_Z = 1.5, 2.5
-#: Weight of the Dirichlet prior in words, and the K of the extreme-value law.
+#: Weight of the Dirichlet prior in words (a tenth of all counted words at most), and the K of the extreme-value law.
 PRIOR_WORDS, CHANCE_K = 1000.0, 0.1
 
 
@@ -146,8 +146,10 @@ def fit(labelled: DataFrame) -> Model:
     counts = (sample.mapInArrow(_document_words, "word long, toxic int").groupBy("word")
               .agg(F.sum("toxic").cast("double").alias("bad"), F.sum(1 - F.col("toxic")).cast("double").alias("good")))
     totals = F.broadcast(counts.agg(F.sum("bad").alias("all_bad"), F.sum("good").alias("all_good")))
-    prior = PRIOR_WORDS * (F.col("bad") + F.col("good")) / (F.col("all_bad") + F.col("all_good"))
-    bad, good = ((F.col(x) + prior) / (F.col(f"all_{x}") + PRIOR_WORDS) for x in ("bad", "good"))
+    counted = F.col("all_bad") + F.col("all_good")
+    weight = F.least(F.lit(PRIOR_WORDS), counted / 10)
+    prior = weight * (F.col("bad") + F.col("good")) / counted
+    bad, good = ((F.col(x) + prior) / (F.col(f"all_{x}") + weight) for x in ("bad", "good"))
     odds, spread = F.log(bad / good), F.sqrt(1 / (F.col("bad") + prior) + 1 / (F.col("good") + prior))
     kept = (counts.crossJoin(totals).select("word", odds.alias("odds"), (odds / spread).alias("z"), bad.alias("bad"), good.alias("good"))
             .where((F.col("odds") >= LEAST_ODDS) & (F.col("z") >= LEAST_Z)).orderBy(F.desc("z"), "word").limit(MODEL_WORDS).toPandas())
