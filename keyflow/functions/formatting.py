@@ -33,3 +33,8 @@ def float_text(value: Column) -> Column:
 def epoch_millis(ts: Column) -> Column:
     """Whole epoch milliseconds of a timestamp, floored in integer arithmetic."""
     return F.unix_millis(ts)
+
+
+def has_time(millis: str) -> Column:
+    """Whether epoch milliseconds fit a timestamp; rows beyond its range lie in no window or session."""
+    return F.col(millis).between(-9223372036854775, 9223372036854775)

@@ -15,11 +15,11 @@ from functools import lru_cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SIGNED_ASCII_INT = r"^[+-]?[0-9]+$"
-MINUS_ASCII_INT = r"^-?[0-9]+$"
+SIGNED_ASCII_INT = r"^[+-]?[0-9]+\z"
+MINUS_ASCII_INT = r"^-?[0-9]+\z"
 # A decimal float: digits with optional fraction and exponent, or NaN/Infinity,
 # with an optional sign.
-FLOAT_TEXT = r"^[+-]?(NaN|Infinity|([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?)$"
+FLOAT_TEXT = r"^[+-]?(NaN|Infinity|([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?)\z"
 
 
 def strict_long(text: Column, pattern: str = SIGNED_ASCII_INT) -> Column:
@@ -67,4 +67,4 @@ def unicode_int(text: Column) -> Column:
     """
     src, dst = _unicode_digit_table()
     ascii_text = F.translate(text, src, dst)
-    return F.when(text.rlike(r"^[+-]?\p{Nd}+$"), ascii_text.try_cast("int"))
+    return F.when(text.rlike(r"^[+-]?\p{Nd}+\z"), ascii_text.try_cast("int"))

@@ -42,7 +42,7 @@ def _number(v: Column, kind: Column) -> Column:
         .when(kind.isin(_INTEGER_TYPES), F.try_variant_get(v, "$", "int"))
         .when(kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT"),
               F.try_variant_get(v, "$", "double").try_cast("int"))
-        .when(kind == "STRING", F.when(as_text.rlike(r"^[+-]?[0-9]+$"), as_text.try_cast("int")))
+        .when(kind == "STRING", F.when(as_text.rlike(r"^[+-]?[0-9]+\z"), as_text.try_cast("int")))
     )
 
 
@@ -53,7 +53,8 @@ def _flag(v: Column, kind: Column) -> Column:
         F.when(v.isNull(), F.lit(False))
         .when(kind == "BOOLEAN", F.try_variant_get(v, "$", "boolean"))
         .when(kind == "STRING", F.when(as_text == "true", F.lit(True)).when(as_text == "false", F.lit(False)))
-        .when(kind.isin(_INTEGER_TYPES), F.try_variant_get(v, "$", "decimal(38,0)") != 0)
+        .when(kind.isin(_INTEGER_TYPES) | kind.rlike(r"^DECIMAL\(\d+, ?0\)\z"),
+              F.try_variant_get(v, "$", "decimal(38,0)") != 0)
     )
 
 
@@ -86,30 +87,5 @@ def parse_telemetry_lines(df: DataFrame, line_col: str, keep: list[str]) -> Data
     for name in fields:
         default = F.lit(False) if name in flag_names else F.lit(0)
         out.append(F.when(F.col("_ok"), F.col(f"_v_{name}")).otherwise(default).alias(name))
-    return checked.select(*keep, *out, F.col("_ok").alias("parse_ok"))
-
-
-def telemetry_columns(line: Column) -> list[Column]:
-    """Columns plate, the three flags, the three numbers and parse_ok for a raw line, as one projection.
-
-    Prefer :func:`parse_telemetry_lines` on DataFrames: it plans the same
-    logic as staged projections and evaluates the JSON parse once per row.
-    """
-    parsed = F.from_json(line, _VARIANT_STRUCT, _JSON_OPTIONS)
-    keys = F.json_object_keys(line)
-    ok = F.coalesce(keys.isNotNull() & F.forall(keys, lambda k: k.isin(KNOWN_KEYS)), F.lit(False))
-    ok = ok & (F.schema_of_variant(parsed["plate"]) == "STRING")
-    values = []
-    for key, name in FLAG_FIELDS:
-        value = _flag(parsed[key], F.schema_of_variant(parsed[key]))
-        ok = ok & value.isNotNull()
-        values.append((name, value, F.lit(False)))
-    for key, name in NUMBER_FIELDS:
-        value = _number(parsed[key], F.schema_of_variant(parsed[key]))
-        ok = ok & value.isNotNull()
-        values.append((name, value, F.lit(0)))
-    ok = F.coalesce(ok, F.lit(False))
-    plate = F.try_variant_get(parsed["plate"], "$", "string")
-    out = [F.when(ok, plate).otherwise(F.lit(PLACEHOLDER_PLATE)).alias("plate")]
-    out += [F.when(ok, value).otherwise(default).alias(name) for name, value, default in values]
-    return out + [ok.alias("parse_ok")]
+    # Filters on the fields can't move below a generator, so each line is parsed once.
+    return checked.select(*keep, F.inline(F.array(F.struct(*out, F.col("_ok").alias("parse_ok")))))

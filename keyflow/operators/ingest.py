@@ -44,6 +44,8 @@ def parse_delimited(df: DataFrame, line_col: str, separator_regex: str, fields:
     """
     line = F.col(line_col)
     parts = delimited_fields(line, separator_regex) if drop_trailing_empty else F.split(line, separator_regex, -1)
+    cut = df.select(*keep, line.alias("_line"), parts.alias("_parts"))
+    line, parts = F.col("_line"), F.col("_parts")
     n = F.size(parts)
     ok = (n == exact_fields) if exact_fields is not None else (n >= min_fields)
     ok = line.isNotNull() & ok
@@ -54,7 +56,8 @@ def parse_delimited(df: DataFrame, line_col: str, separator_regex: str, fields:
         ok = ok & value.isNotNull()
         typed.append(value.alias(f.name))
     ok = F.coalesce(ok, F.lit(False))
-    return df.select(*keep, *typed, line.alias("_line"), ok.alias("_ok"))
+    # Filters on the fields can't move below a generator, so each line is parsed once.
+    return cut.select(*keep, "_line", F.inline(F.array(F.struct(*typed, ok.alias("_ok")))))
 
 
 def split_parsed(parsed: DataFrame, reject_cols: Sequence[str], out_cols: Sequence[str]) -> Parsed:

@@ -64,10 +64,6 @@ def process(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: s
     return df.mapInPandas(lambda it: (fn(pdf) for pdf in it), schema)
 
 
-def split_outputs(tagged: DataFrame, names: Sequence[str], tag: str = "output") -> dict[str, DataFrame]:
-    return {name: tagged.where(F.col(tag) == name) for name in names}
-
-
 def keyed_fold_batch(df: DataFrame, key: str, order_by: Sequence[str], init: Callable[[], dict],
                      step: Callable[[dict, pd.DataFrame], pd.DataFrame | None], schema: str) -> DataFrame:
     """Batch form of keyed state: ``step(state, rows)`` sees each key's rows in order with a per-key dict.

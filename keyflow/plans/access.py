@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyflow.functions.formatting import has_time
 from keyflow.functions.numbers import strict_long
 from keyflow.operators.ingest import Field, Parsed, parse_delimited, split_parsed, write_rejects
 from keyflow.operators.sessions import gap_sessions
@@ -37,7 +38,7 @@ def ingest_access_log(spark: SparkSession, feed_dir: str, rejects_dir: str | Non
 
 def session_counts(visit_rows: DataFrame, gap_ms: int = 60_000) -> DataFrame:
     """Visits per session id and session; visits exactly ``gap_ms`` apart stay together."""
-    timed = visit_rows.select("session_id", F.timestamp_millis(F.col("timestamp")).alias("ts"))
+    timed = visit_rows.where(has_time("timestamp")).select("session_id", F.timestamp_millis(F.col("timestamp")).alias("ts"))
     return gap_sessions(timed, ["session_id"], "ts", gap_ms, count_as="visits")
 
 

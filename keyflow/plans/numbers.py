@@ -24,14 +24,6 @@ def parse_numbers(feed: DataFrame) -> Parsed:
     return Parsed(rows, rejects)
 
 
-def union_feeds(feeds: list[DataFrame]) -> DataFrame:
-    """All rows of several same-shaped feeds, duplicates kept."""
-    out = feeds[0]
-    for other in feeds[1:]:
-        out = out.unionByName(other)
-    return out
-
-
 def number_feed_union(spark: SparkSession, feed_dir: str, rejects_dir: str | None = None) -> DataFrame:
     """Integers of every feed merged into one stream of rows, duplicates kept.
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.functions.formatting import float_text, utc_clock_millis
+from keyflow.functions.formatting import float_text, has_time, utc_clock_millis
 from keyflow.functions.numbers import strict_float, strict_long
 from keyflow.operators.ingest import Field, Parsed, parse_delimited, split_parsed, write_rejects
 from keyflow.operators.running import block_of, count_groups, keyed_running
@@ -45,6 +45,7 @@ def ingest_readings(spark: SparkSession, feed_dir: str, rejects_dir: str | None
 
 def window_max(reads: DataFrame, size: str, slide: str | None = None) -> DataFrame:
     """Highest temperature per city and window, with the window's smallest reading timestamp."""
+    reads = reads.where(has_time("timestamp"))
     ts = F.timestamp_millis(F.col("timestamp"))
     win = F.window(ts, size, slide) if slide else F.window(ts, size)
     grouped = reads.groupBy("city", win.alias("w"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from keyflow import schemas
 from keyflow.functions.formatting import epoch_millis
 from keyflow.functions.telemetry_json import parse_telemetry_lines
-from keyflow.session import materialize, output_dir, spread
+from keyflow.session import output_dir
 from keyflow.operators.alarms import Rule, detect
 from keyflow.sinks.tables import append_once, read_table
 from keyflow.sources.tables import read_feed
@@ -52,7 +52,7 @@ def rule(alarm_type: str) -> Rule:
 
 def parse_telemetry(feed: DataFrame, keep_line: bool = False) -> DataFrame:
     """Typed telemetry rows, one per feed row; unreadable lines become placeholder rows."""
-    parsed = parse_telemetry_lines(spread(feed), "line", ["msg_id", "received_at"] + (["line"] if keep_line else []))
+    parsed = parse_telemetry_lines(feed, "line", ["msg_id", "received_at"] + (["line"] if keep_line else []))
     cols = [c for c in parsed.columns if c != "line"] + (["line"] if keep_line else [])
     return parsed.select(*cols)
 
@@ -68,11 +68,9 @@ def telemetry_parse(spark: SparkSession, feed_dir: str, log_dir: str | None = No
 
     Without ``log_dir`` the log goes to a fresh folder under the checkpoint root.
     """
-    run_dir = output_dir(spark, "telemetry-parse", None)
-    parsed = materialize(parse_telemetry(read_feed(spark, feed_dir, "telemetry_feed"), keep_line=True),
-                         f"{run_dir}/parsed")
-    log_unreadable(parsed, output_dir(spark, "telemetry-unreadable", log_dir))
-    return parsed.drop("line")
+    feed = read_feed(spark, feed_dir, "telemetry_feed")
+    log_unreadable(parse_telemetry(feed, keep_line=True), output_dir(spark, "telemetry-unreadable", log_dir))
+    return parse_telemetry(feed)
 
 
 def fire_alarms(telemetry: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
@@ -84,28 +82,28 @@ def fire_alarms(telemetry: DataFrame, rules: list[Rule] | None = None) -> DataFr
     return detect(telemetry, rules or vehicle_rules(), key="plate", clock="received_at", tiebreak="msg_id")
 
 
-def with_created_at(alarms: DataFrame) -> DataFrame:
-    return alarms.withColumn("created_at", F.timestamp_millis(F.col("timestamp")))
-
-
 def alarm_rows(alarms: DataFrame) -> DataFrame:
     """Alarms as rows of the alarms table: plate, alarm_type, created_at."""
     return alarms.select("plate", "alarm_type", F.timestamp_millis(F.col("timestamp")).alias("created_at"))
 
 
-def vehicle_alarms(spark: SparkSession, feed_dir: str, alarms_table: str | None = None, commit_id: str = "run",
+def vehicle_alarms(spark: SparkSession, feed_dir: str, alarms_table: str | None = None, commit_id: str | None = None,
                    log_dir: str | None = None) -> DataFrame:
     """Flagship job: parse, fire all six rules, append to ``alarms_table`` once per ``commit_id``.
 
     Returns the alarms of this commit, read back from the table, with
     ``plate, alarm_type, timestamp, created_at``. Without ``alarms_table`` a new
-    table is made under the checkpoint root.
+    table is made under the checkpoint root; a given table needs a ``commit_id``, which names
+    this run's feed, so that only a repeated run is skipped.
     """
+    if alarms_table and not commit_id:
+        raise ValueError("appending to a given alarms table needs a commit_id")
+    commit_id = commit_id or "run"
     alarms_table = output_dir(spark, "alarms", alarms_table)
     telemetry = telemetry_parse(spark, feed_dir, log_dir)
     alarms = fire_alarms(telemetry)
     append_once(alarm_rows(alarms), alarms_table, commit_id)
-    written = spark.read.schema(schemas.ALARM_ROW).parquet(f"{alarms_table.rstrip('/')}/commit={commit_id}")
+    written = read_table(spark, alarms_table, schemas.ALARM_ROW, commit_id)
     return written.select("plate", "alarm_type", epoch_millis(F.col("created_at")).alias("timestamp"), "created_at")
 
 
@@ -148,7 +146,7 @@ def alarm_hourly_counts(spark: SparkSession, feed_dir: str) -> DataFrame:
 def telemetry_parse_quality(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Lines, parsed lines and placeholder rows per gateway and UTC hour."""
     feed = read_feed(spark, feed_dir, "telemetry_feed")
-    parsed = parse_telemetry_lines(spread(feed), "line", ["gateway", "received_at"])
+    parsed = parse_telemetry_lines(feed, "line", ["gateway", "received_at"])
     grouped = parsed.groupBy("gateway", F.window("received_at", "1 hour").alias("w"))
     ok = F.col("parse_ok").cast("long")
     return grouped.agg(F.count(F.lit(1)).alias("lines"), F.sum(ok).alias("parsed"),
@@ -202,7 +200,7 @@ def alarm_engine_streak(spark: SparkSession, feed_dir: str) -> DataFrame:
     return single_rule_alarms(spark, feed_dir, "ENGINE_WARNING")
 
 
-def alarm_table_append(spark: SparkSession, feed_dir: str, alarms_table: str, commit_id: str = "run") -> DataFrame:
+def alarm_table_append(spark: SparkSession, feed_dir: str, alarms_table: str, commit_id: str) -> DataFrame:
     """Append this run's alarms to an existing alarms table; returns the whole table afterwards.
 
     Rules start from empty state: earlier rows of the table are not previous firings.

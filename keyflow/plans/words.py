@@ -7,6 +7,8 @@ accents and emoji exactly.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,7 +86,11 @@ def counted_upper_tokens(token_rows: DataFrame, counter: Observation) -> DataFra
 
 
 def upper_case_counter(spark: SparkSession, feed_dir: str, counter: Observation | None = None) -> DataFrame:
-    return counted_upper_tokens(tokens(spark, feed_dir), counter or Observation("token_counter"))
+    """Upper-cased tokens; their number is logged, and held by ``counter``, once they are written."""
+    counter = counter or Observation("token_counter")
+    upper = materialize(counted_upper_tokens(tokens(spark, feed_dir), counter), output_dir(spark, "upper-tokens", None))
+    logging.getLogger(__name__).info("tokens processed: %s", counter.get["tokens"])
+    return upper
 
 
 def long_words(token_rows: DataFrame, min_length: int = 5) -> DataFrame:

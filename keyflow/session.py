@@ -32,10 +32,6 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
 def output_dir(spark: SparkSession, name: str, given: str | None) -> str:
     """``given`` when set, else a fresh run folder for ``name`` under the checkpoint root."""
     return given if given else work_dir(spark, name)
@@ -45,16 +41,3 @@ def materialize(df, path: str):
     """Write ``df`` as Parquet to ``path`` and read it back, cutting its lineage."""
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def spread(df, min_partitions: int | None = None):
-    """Round-robin ``df`` over at least ``min_partitions`` tasks when its scan gives fewer.
-
-    For CPU-heavy row work (such as JSON parsing) over inputs split into fewer
-    pieces than there are cores. A large input already has many splits and is
-    returned unchanged, as is a stream.
-    """
-    if df.isStreaming:
-        return df
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

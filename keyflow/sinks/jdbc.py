@@ -31,13 +31,3 @@ def write_jdbc(df: DataFrame, url: str, table: str, properties: dict, batch_rows
             if attempt == retries:
                 raise
             time.sleep(backoff_s * (attempt + 1))
-
-
-def write_jdbc_stream(stream_df: DataFrame, url: str, table: str, properties: dict, checkpoint_dir: str,
-                      batch_rows: int = 10, flush_interval: str = "200 milliseconds"):
-    """Start a stream that appends each micro-batch to ``table``; the trigger sets the flush interval."""
-    def _batch(batch_df: DataFrame, _epoch: int) -> None:
-        write_jdbc(batch_df, url, table, properties, batch_rows)
-
-    return (stream_df.writeStream.foreachBatch(_batch).option("checkpointLocation", checkpoint_dir)
-            .trigger(processingTime=flush_interval).start())

@@ -31,11 +31,3 @@ def table_path(folder: str, name: str) -> str:
 def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read feed ``name`` from ``folder`` with its declared schema."""
     return spark.read.schema(FEED_SCHEMAS[name]).parquet(table_path(folder, name))
-
-
-def stream_feed(spark: SparkSession, landing_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a folder that feed files land in as a stream, with the feed's schema."""
-    reader = spark.readStream.schema(FEED_SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(landing_dir)

@@ -28,3 +28,11 @@ def test_line_and_token_rules(spark):
     df = spark.createDataFrame([(x,) for x in lines], "l string")
     got = [r[0] for r in df.select(line_tokens(F.col("l"))).collect()]
     assert got == [["", "a"], ["a"], [""], [], ["", "b\u00a0c", "d"]]
+
+
+def test_half_written_attempt_is_not_read(spark, tmp_path):
+    table = str(tmp_path / "alarms")
+    rows = spark.range(2)
+    rows.write.parquet(f"{table}/commit=7/try=lost")  # a crash came before this attempt was published
+    assert append_once(rows, table, "7")
+    assert read_table(spark, table, rows.schema).count() == 2

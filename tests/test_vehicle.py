@@ -3,8 +3,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from keyflow.functions.telemetry_json import telemetry_columns
-from keyflow.plans import vehicle
+from keyflow.functions.telemetry_json import parse_telemetry_lines
+from keyflow.plans import temperature, vehicle
 from keyflow.sources.tables import read_feed
 from tests import brute
 from tests.conftest import data_dir
@@ -26,13 +26,13 @@ ODD_LINES = [
     '{"plate": "A1", "speed": "12.5"}', '{"plate": "A1", "hoodOpen": "yes"}', '{"plate": "A1", "hoodOpen": 1.5}',
     '{"plate": "A1", "speed": 99999999999}', '{"plate": "A1", "speed": NaN}', '{"plate": "A1", "engineWarn',
     '{"plate": "", "speed": 3}', '{"plate": "A1"} {"plate": "B2"}', '{"plate": "A1", "speed": null}',
-    '{"plate": 12}', '{"plate": "A1", "hoodOpen": "True"}',
+    '{"plate": "A1", "hoodOpen": 12345678901234567890}', '{"plate": 12}', '{"plate": "A1", "hoodOpen": "True"}',
 ]
 
 
 def test_parse_matches_rules_on_made_up_lines(spark):
     df = spark.createDataFrame([(line,) for line in ODD_LINES], "line string")
-    got = [tuple(r) for r in df.select(*telemetry_columns(F.col("line"))).collect()]
+    got = [tuple(r) for r in parse_telemetry_lines(df, "line", []).collect()]
     want = [brute.parse_line(line) for line in ODD_LINES]
     assert got == want
 
@@ -131,3 +131,17 @@ def test_messages_and_hourly_counts(spark):
                     "SPEED_EXCEEDED": "ALARM! Plate: A - Speed exceeds 130!"}
     counts = vehicle.hourly_alarm_counts(alarms).collect()
     assert sum(r.alarms for r in counts) == 2
+
+
+def test_numbers_before_a_line_end_and_far_times(spark):
+    # Made-up lines: a number followed by a line end, and a time beyond any timestamp.
+    lines = [(1, "A,20,1000"), (2, "A,21,1000\n"), (3, "A,22,9223372036854775807")]
+    feed = spark.createDataFrame(lines, "line_id long, line string").withColumn("received_at", F.current_timestamp())
+    parsed = temperature.parse_readings(feed)
+    assert [r.line_id for r in parsed.rejects.collect()] == [2]
+    assert [r.temperature for r in temperature.window_max(parsed.rows, "60 seconds").collect()] == [20.0]
+
+
+def test_given_alarms_table_needs_a_commit_id(spark, tmp_path):
+    with pytest.raises(ValueError):
+        vehicle.vehicle_alarms(spark, data_dir("odd"), str(tmp_path / "alarms"))
