@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyflow.session import materialize, work_dir
+
 
 def uniform(*columns: str | Column) -> Column:
     """A hash of ``columns`` as a number from 0 to below 1."""
@@ -54,8 +56,10 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, power:
     Rows with equal ``doc_id`` and text get equal draws. Null texts count as empty and stay
     in the mix; an empty table gives an empty result.
     """
-    sums = repetition_rates(docs, weights, power).select(
-        F.col("source").alias("mixed_source"), F.when(F.col("rate") > 0, _cumulative(F.col("rate"))).alias("mixed_sums"))
+    # As a written table its size is known before the join, so Spark need not shuffle texts by source.
+    sums = materialize(repetition_rates(docs, weights, power).select(
+        F.col("source").alias("mixed_source"), F.when(F.col("rate") > 0, _cumulative(F.col("rate"))).alias("mixed_sums")),
+        work_dir(docs.sparkSession, "rates"))
     drawn = docs.join(sums, docs["source"].eqNullSafe(F.col("mixed_source")))
     count = F.size(F.filter("mixed_sums", lambda p: p <= uniform(F.lit(seed), docs["doc_id"], docs["text"])))
     order = F.xxhash64(F.lit(seed + 1), docs["doc_id"], "copy")
