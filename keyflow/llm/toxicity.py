@@ -134,15 +134,12 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 
 
 def fit(labelled: DataFrame) -> Model:
-    """A model from ``labelled`` ``(doc_id, text, toxic)``.
+    """A model from all rows of ``labelled`` ``(doc_id, text, toxic)``.
 
-    Of more than ``LABELLED_ROWS`` rows, about that many are used, chosen by a hash of ``doc_id``.
     Rows with another label than 0 or 1 are ignored. With no labelled rows every text scores 0.5.
     """
-    labelled = labelled.where("toxic IN (0, 1)")
-    share = LABELLED_ROWS / max(LABELLED_ROWS, labelled.count())
-    sample = materialize(labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
-                         .select("doc_id", "text", F.col("toxic").cast("int")), work_dir(labelled.sparkSession, "labelled"))
+    sample = materialize(labelled.where("toxic IN (0, 1)").select("doc_id", "text", F.col("toxic").cast("int")),
+                         work_dir(labelled.sparkSession, "labelled"))
     counts = (sample.mapInArrow(_document_words, "word long, toxic int").groupBy("word")
               .agg(F.sum("toxic").cast("double").alias("bad"), F.sum(1 - F.col("toxic")).cast("double").alias("good")))
     totals = F.broadcast(counts.agg(F.sum("bad").alias("all_bad"), F.sum("good").alias("all_good")))
@@ -176,9 +173,15 @@ def is_held_out(doc_id: str) -> Column:
 
 
 def fit_on_labels(docs: DataFrame, labels: DataFrame) -> Model:
-    """A model from the labelled documents that are not held out."""
-    known = labels.where(F.col("toxic").isNotNull() & ~is_held_out("doc_id")).select("doc_id", "toxic")
-    return fit(docs.select("doc_id", "text").join(known, "doc_id"))
+    """A model from the labelled documents that are not held out.
+
+    Of more than ``LABELLED_ROWS`` labels about that many are used, chosen by a hash of ``doc_id``.
+    That bounds their size, so they are sent to the texts.
+    """
+    known = labels.where(F.col("toxic").isin(0, 1) & ~is_held_out("doc_id")).select("doc_id", "toxic")
+    share = LABELLED_ROWS / max(LABELLED_ROWS, known.count())
+    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    return fit(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
