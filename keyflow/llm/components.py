@@ -7,7 +7,7 @@ combined before it is shuffled and never gathered in one task.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from keyflow.session import materialize, work_dir
@@ -43,11 +43,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(edges.where("a != b").select("a", "b").distinct(), work_dir(spark, "edges"))
     seen = None
     while True:
-        edges = materialize(_small_star(_large_star(edges)), work_dir(spark, "edges"))
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == seen:
+        written = Observation()
+        contracted = _small_star(_large_star(edges)).observe(
+            written, F.count("*").alias("edges"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("digest"))
+        edges = materialize(contracted, work_dir(spark, "edges"))
+        if written.get == seen:
             return edges.select(F.col("a").alias("id"), F.col("b").alias("component"))
-        seen = state
+        seen = written.get
+
+
+def as_edges(components: DataFrame) -> DataFrame:
+    """Edges ``(a, b)`` that connect the same vertices as ``components`` ``(id, component)``."""
+    return components.select(F.col("id").alias("a"), F.col("component").alias("b"))
 
 
 def block_components(linked: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflow.llm.components import block_components, connected_components
+from keyflow.llm.components import as_edges, block_components, connected_components
 from keyflow.llm.hashing import shingle_sets, text_slices
 from keyflow.session import materialize, work_dir
 
@@ -164,15 +164,14 @@ def _exact_links(table: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array([min(p) for p in found], pa.int64()), "b": pa.array([max(p) for p in found], pa.int64())})
 
 
-def _remaining_links(candidates: DataFrame, links: DataFrame, docs: DataFrame) -> DataFrame:
-    """Every link between different components of ``links`` within a cluster of ``candidates``.
+def _remaining_links(candidates: DataFrame, parts: DataFrame, docs: DataFrame) -> DataFrame:
+    """Every link between different components of ``parts`` within a cluster of ``candidates``.
 
     The rows outside a cluster's largest component are compared with all its rows, block
     by block, on their full shingle sets.
     """
     spark = docs.sparkSession
-    clusters = connected_components(candidates.union(links)).withColumnRenamed("component", "cluster")
-    parts = connected_components(links)
+    clusters = connected_components(candidates.union(as_edges(parts))).withColumnRenamed("component", "cluster")
     placed = clusters.join(parts, "id", "left").select(
         F.col("id").alias("node"), "cluster", F.coalesce("component", "id").alias("part"))
     sizes = placed.groupBy("cluster", "part").agg(F.count("*").alias("n"))
@@ -237,11 +236,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     stars = (members.select(F.col("node").alias("b"), F.explode(F.array("low", "high")).alias("a")).where("a != b")
              .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    links = materialize(confirmed(stars, docs), work_dir(spark, "links"))
-    nearest = _bucket_pairs(members, connected_components(links), sketches, NEAREST)
-    links = materialize(links.union(confirmed(nearest, docs)), work_dir(spark, "links"))
-    candidates = _bucket_pairs(members, connected_components(links), sketches, 0)
-    merged = connected_components(links.union(_remaining_links(candidates, links, docs)))
+    parts = connected_components(confirmed(stars, docs))
+    nearest = _bucket_pairs(members, parts, sketches, NEAREST)
+    parts = connected_components(as_edges(parts).union(confirmed(nearest, docs)))
+    candidates = _bucket_pairs(members, parts, sketches, 0)
+    merged = connected_components(as_edges(parts).union(_remaining_links(candidates, parts, docs)))
 
     named = groups.join(merged, groups.node == merged.id, "left").select(
         "set_id", F.coalesce("component", "node").alias("component_id"))

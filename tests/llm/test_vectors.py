@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from keyflow.llm.components import connected_components
 from keyflow.llm.vector_dedup import near_duplicate_vectors
 from keyflow.llm.vector_search import nearest_vectors
 from keyflow.llm.vectors import unit
@@ -46,3 +47,11 @@ def test_search_finds_nearest(spark):
         hits += len({r.vec_id for r in found if r.query_id == query} & set(best.tolist()))
     assert hits >= 0.9 * 200
     assert nearest_vectors(table.limit(0), table).count() == 0
+
+
+def test_components_of_paths_stars_and_nothing(spark):
+    path = [(k, k + 1) for k in range(100, 140)]
+    star = [(7, k) for k in range(8, 30)] + [(3, 29), (50, 50), (None, 4)]
+    found = {r.id: r.component for r in connected_components(spark.createDataFrame(path + star, "a long, b long")).collect()}
+    assert found == {**{k: 100 for k in range(101, 141)}, **{k: 3 for k in range(7, 30)}}
+    assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
