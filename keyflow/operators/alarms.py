@@ -9,17 +9,16 @@ candidate of every n-th row of a run; any other row of the key ends the run,
 and the counter restarts after each n-th row whether or not it fires.
 
 The cooldown is a sequential fold: whether a candidate fires depends on the
-last one that fired, so neither ``lag`` nor time buckets give the right
-answer. All rules are fused into one pass:
-
-1. the rule conditions are evaluated as JVM column expressions and packed into
-   one small bit mask per row, so only ``(key, clock, tiebreak, mask)`` is shuffled;
-2. rows are hash-partitioned once by key and sorted within partitions by
-   ``(key, clock, tiebreak)``;
-3. ``mapInPandas`` walks each partition's Arrow batches with numpy, carrying
-   each key's state across batch boundaries, so memory stays bounded by the
-   batch size however many rows a key has. Python work per batch is vectorised
-   except for one step per *fired* alarm.
+last one that fired. So that no task takes a busy key's whole history, a key is
+cut into segments of ``SEGMENT_MS`` and folded in three steps:
+
+1. each segment, one group of its own, lists its candidates and sums up what it
+   does: for every clock from which a rule may fire again, which candidate fires last;
+2. per key and rule, those short summaries are walked in order of time, which
+   gives the state that each segment starts from;
+3. every segment's candidates are fired from that state.
+
+Only ``(key, clock, tiebreak, mask)`` is shuffled, where ``mask`` holds one bit per rule.
 """
 
 from __future__ import annotations
@@ -29,11 +28,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ALARM_SCHEMA = "plate string, alarm_type string, timestamp bigint"
 
+#: Length of the segments that a key's history is cut into.
+SEGMENT_MS = 900_000
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -105,43 +108,70 @@ def mask_bits(mask: np.ndarray, n_rules: int) -> list[np.ndarray]:
     return [(mask >> r) & 1 == 1 for r in range(n_rules)]
 
 
-def fold_rules(batches: Iterator[pd.DataFrame], specs: Sequence[tuple[str, int, int]]) -> Iterator[pd.DataFrame]:
-    """Evaluate rules over batches of rows sorted by (key, clock, tiebreak).
+def _last_fired(times: np.ndarray, cooldown: int) -> np.ndarray:
+    """For each candidate clock, the last one that fires when this one fires."""
+    own = np.arange(len(times))
+    follower = np.maximum(np.searchsorted(times, times + cooldown), own + 1)
+    follower = np.where(follower < len(times), follower, own)
+    while (follower[follower] != follower).any():
+        follower = follower[follower]
+    return times[follower]
+
+
+def _sum_up_segment(table: pa.Table, specs: Sequence[tuple[str, int, int]]) -> pa.Table:
+    """Candidates and summary of one key's segment, per rule and run counter on entry.
 
-    Columns: ``k`` key, ``u`` clock in epoch microseconds, ``mask`` rule bits.
-    ``specs`` holds ``(alarm_type, cooldown_ms, every_nth or 0)`` per rule, in
-    bit order of the ``mask`` column. Yields ``(plate, alarm_type, timestamp)`` rows.
+    A rule that may fire from clock ``c`` on fires last at ``exits[i]``, where ``until[i]``
+    is the first of ``until`` not below ``c``; beyond them it does not fire.
     """
-    n_rules = len(specs)
-    carry_key = None
-    counters = [0] * n_rules
-    last: list[int | None] = [None] * n_rules
-    for pdf in batches:
-        if pdf.empty:
+    key, segment = table["k"][0].as_py(), table["segment"][0].as_py()
+    clock, tie = table["u"].to_numpy(), table["o"].to_numpy()
+    order = np.lexsort((tie, clock))
+    clock = clock[order] // 1000
+    rows = []
+    for r, cond in enumerate(mask_bits(table["mask"].to_numpy()[order], len(specs))):
+        _, cooldown, nth = specs[r]
+        for entry in range(nth or 1):
+            candidate, leaves = _streak_candidates(cond, entry, nth) if nth else (cond, 0)
+            times = clock[candidate]
+            if not nth and not len(times):
+                continue
+            # Earlier segments' cooldowns reach no further than this.
+            reach = np.searchsorted(times, segment * SEGMENT_MS + cooldown) + 1
+            until, exits = times[:reach], _last_fired(times, cooldown)[:reach]
+            ends = np.append(exits[1:] != exits[:-1], True)[:len(exits)]
+            rows.append((r, entry, leaves, times, until[ends], exits[ends]))
+    columns = list(zip(*rows)) or [()] * 6
+    longs = pa.list_(pa.int64())
+    kinds = [pa.int32()] * 3 + [longs] * 3
+    return pa.table([pa.array([key] * len(rows), pa.string()), pa.array([segment] * len(rows), pa.int64()),
+                     *(pa.array(c, t) for c, t in zip(columns, kinds))],
+                    ["k", "segment", "rule", "entry", "leaves", "times", "until", "exits"])
+
+
+def _enter_segments(table: pa.Table, specs: Sequence[tuple[str, int, int]]) -> pa.Table:
+    """The run counter and last fired clock with which one key and rule enters each segment."""
+    cooldown = specs[table["rule"][0].as_py()][1]
+    table = table.sort_by("segment")
+    found, counter, last, done = [], 0, None, None
+    for at, (segment, entry, leaves) in enumerate(zip(*(table[c].to_pylist() for c in ("segment", "entry", "leaves")))):
+        if segment == done or entry != counter:
             continue
-        keys = pdf["k"].to_numpy(dtype=object)
-        clock = np.floor_divide(pdf["u"].to_numpy(dtype=np.int64), 1000)
-        bits = mask_bits(pdf["mask"].to_numpy(dtype=np.int64), n_rules)
-        n = len(pdf)
-        change = np.flatnonzero(keys[1:] != keys[:-1]) + 1
-        starts = np.concatenate(([0], change))
-        ends = np.concatenate((change, [n]))
-        out_k: list = []
-        out_type: list = []
-        out_t: list = []
-        for s, e in zip(starts, ends):
-            key = keys[s]
-            if key != carry_key:
-                carry_key = key
-                counters = [0] * n_rules
-                last = [None] * n_rules
-            fired = fold_key(clock[s:e], [b[s:e] for b in bits], specs, counters, last)
-            out_k.extend([key] * len(fired))
-            out_type.extend(a for a, _ in fired)
-            out_t.extend(t for _, t in fired)
-        if out_t:
-            yield pd.DataFrame({"plate": out_k, "alarm_type": out_type,
-                                "timestamp": np.asarray(out_t, dtype=np.int64)})
+        found.append((at, last))
+        until = table["until"][at].values.to_numpy()
+        i = 0 if last is None else int(np.searchsorted(until, last + cooldown))
+        if i < len(until):
+            last = table["exits"][at].values[i].as_py()
+        counter, done = leaves, segment
+    rows = table.select(["k", "segment", "rule", "entry"]).take([at for at, _ in found])
+    return rows.append_column("last", pa.array([last for _, last in found], pa.int64()))
+
+
+def _fire(batches: Iterator[pd.DataFrame], specs: Sequence[tuple[str, int, int]]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        fired = [(k, specs[r][0], t) for k, r, times, last in zip(pdf["k"], pdf["rule"], pdf["times"], pdf["last"])
+                 for t in _cooldown_chain(times, None if pd.isna(last) else int(last), specs[r][1])[0]]
+        yield pd.DataFrame(fired, columns=["plate", "alarm_type", "timestamp"])
 
 
 def rule_mask(rules: Sequence[Rule]) -> Column:
@@ -157,13 +187,13 @@ def rule_specs(rules: Sequence[Rule]) -> list[tuple[str, int, int]]:
 
 
 def detect(df: DataFrame, rules: Sequence[Rule], key: str = "plate", clock: str = "received_at",
-           tiebreak: str = "msg_id", num_partitions: int | None = None) -> DataFrame:
+           tiebreak: str = "msg_id") -> DataFrame:
     """Fired alarms ``(plate, alarm_type, timestamp)`` of ``rules`` over ``df``.
 
     ``clock`` is a timestamp column. Each key's rows are taken in
     ``(clock, tiebreak)`` order; cooldowns compare whole epoch milliseconds
     of the clock, truncated, and ``timestamp`` is that millisecond value.
-    Rows of one key go to one task through a single shuffle.
+    Rows without a clock are left out. No task takes more than a segment of a key's rows.
     """
     if not rules:
         raise ValueError("detect needs at least one rule")
@@ -173,7 +203,15 @@ def detect(df: DataFrame, rules: Sequence[Rule], key: str = "plate", clock: str
         # Without run-counting rules only candidate rows matter; drop the rest
         # before the shuffle.
         narrow = narrow.where(F.col("mask") != 0)
-    parts = [num_partitions] if num_partitions else []
-    ordered = narrow.repartition(*parts, "k").sortWithinPartitions("k", "u", "o")
     specs = rule_specs(rules)
-    return ordered.mapInPandas(lambda it: fold_rules(it, specs), ALARM_SCHEMA)
+    segment = F.floor(F.col("u") / F.lit(1000 * SEGMENT_MS)).alias("segment")
+    segments = (narrow.where("u IS NOT NULL").select("*", segment).groupBy("k", "segment")
+                .applyInArrow(lambda table: _sum_up_segment(table, specs),
+                              "k string, segment long, rule int, entry int, leaves int, "
+                              "times array<long>, until array<long>, exits array<long>"))
+    entries = (segments.drop("times").groupBy("k", "rule")
+               .applyInArrow(lambda table: _enter_segments(table, specs),
+                             "k string, segment long, rule int, entry int, last long"))
+    s, e = segments.where(F.size("times") > 0).alias("s"), entries.alias("e")
+    same = [F.col(f"s.{c}").eqNullSafe(F.col(f"e.{c}")) for c in ("k", "segment", "rule", "entry")]
+    return s.join(e, same).select("s.k", "s.rule", "times", "last").mapInPandas(lambda it: _fire(it, specs), ALARM_SCHEMA)

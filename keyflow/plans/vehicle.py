@@ -8,6 +8,8 @@ alarms table.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,12 +65,13 @@ def log_unreadable(parsed_with_line: DataFrame, log_dir: str) -> None:
      .write.mode("append").json(log_dir))
 
 
-def telemetry_parse(spark: SparkSession, feed_dir: str, log_dir: str | None = None) -> DataFrame:
+def telemetry_parse(spark: SparkSession, feed_dir: str, log_dir: str | None = None,
+                    table: str = "telemetry_feed") -> DataFrame:
     """Typed telemetry with ``parse_ok``; unreadable lines are logged with their msg_id to ``log_dir``.
 
     Without ``log_dir`` the log goes to a fresh folder under the checkpoint root.
     """
-    feed = read_feed(spark, feed_dir, "telemetry_feed")
+    feed = read_feed(spark, feed_dir, table)
     log_unreadable(parse_telemetry(feed, keep_line=True), output_dir(spark, "telemetry-unreadable", log_dir))
     return parse_telemetry(feed)
 
@@ -88,7 +91,7 @@ def alarm_rows(alarms: DataFrame) -> DataFrame:
 
 
 def vehicle_alarms(spark: SparkSession, feed_dir: str, alarms_table: str | None = None, commit_id: str | None = None,
-                   log_dir: str | None = None) -> DataFrame:
+                   log_dir: str | None = None, table: str = "telemetry_feed") -> DataFrame:
     """Flagship job: parse, fire all six rules, append to ``alarms_table`` once per ``commit_id``.
 
     Returns the alarms of this commit, read back from the table, with
@@ -100,13 +103,18 @@ def vehicle_alarms(spark: SparkSession, feed_dir: str, alarms_table: str | None
         raise ValueError("appending to a given alarms table needs a commit_id")
     commit_id = commit_id or "run"
     alarms_table = output_dir(spark, "alarms", alarms_table)
-    telemetry = telemetry_parse(spark, feed_dir, log_dir)
+    telemetry = telemetry_parse(spark, feed_dir, log_dir, table)
     alarms = fire_alarms(telemetry)
     append_once(alarm_rows(alarms), alarms_table, commit_id)
     written = read_table(spark, alarms_table, schemas.ALARM_ROW, commit_id)
     return written.select("plate", "alarm_type", epoch_millis(F.col("created_at")).alias("timestamp"), "created_at")
 
 
+def alarm_cooldown_split(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """``vehicle_alarms`` over the feed in which one plate sends a third of all messages."""
+    return vehicle_alarms(spark, feed_dir, table="busy_plate_feed")
+
+
 def single_rule_alarms(spark: SparkSession, feed_dir: str, alarm_type: str) -> DataFrame:
     """Alarms of one rule alone: plate, alarm_type, timestamp."""
     telemetry = parse_telemetry(read_feed(spark, feed_dir, "telemetry_feed"))
@@ -175,6 +183,30 @@ def vehicle_trip_sessions(spark: SparkSession, feed_dir: str, gap_ms: int = MINU
                         F.col("session_end").alias("trip_end"), "messages")
 
 
+def fleet_health_report(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Per plate: messages, trips, last message, new and earlier alarms, and the most frequent alarm.
+
+    Earlier alarms are those of the alarm log, each counted once however often it was written.
+    Among equally frequent alarms the first by name is reported.
+    """
+    messages = parse_telemetry(read_feed(spark, feed_dir, "telemetry_feed")).where("parse_ok")
+    earlier = read_feed(spark, feed_dir, "alarm_log").select("plate", "alarm_type", "created_at").distinct()
+    one = F.lit(1).cast("long")
+    facts = [messages.select("plate", one.alias("messages"), F.col("received_at").alias("last_seen")),
+             vehicle_trip_sessions(spark, feed_dir).select("plate", one.alias("trips")),
+             vehicle_alarms(spark, feed_dir).select("plate", "alarm_type", one.alias("alarms")),
+             earlier.select("plate", "alarm_type", one.alias("earlier_alarms"))]
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), facts)
+    counts = ["messages", "trips", "alarms", "earlier_alarms"]
+    by_type = rows.groupBy("plate", "alarm_type").agg(
+        F.max("last_seen").alias("last_seen"), *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts])
+    rank = F.struct((-F.col("alarms") - F.col("earlier_alarms")).alias("n"), "alarm_type")
+    return by_type.groupBy("plate").agg(
+        F.max("last_seen").alias("last_seen"), *[F.sum(c).alias(c) for c in counts],
+        F.min(F.when(F.col("alarm_type").isNotNull(), rank))["alarm_type"].alias("main_alarm")).select(
+        "plate", "messages", "trips", "last_seen", "alarms", "earlier_alarms", "main_alarm")
+
+
 def alarm_hood(spark: SparkSession, feed_dir: str) -> DataFrame:
     """HOOD_OPENED alarms alone."""
     return single_rule_alarms(spark, feed_dir, "HOOD_OPENED")

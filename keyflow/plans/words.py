@@ -36,8 +36,8 @@ def text_scan(spark: SparkSession, feed_dir: str) -> DataFrame:
     return file_lines(read_feed(spark, feed_dir, "text_files"))
 
 
-def tokens(spark: SparkSession, feed_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    return line_token_rows(file_lines(read_feed(spark, feed_dir, "text_files"), keep), keep)
+def tokens(spark: SparkSession, feed_dir: str, keep: tuple[str, ...] = (), table: str = "text_files") -> DataFrame:
+    return line_token_rows(file_lines(read_feed(spark, feed_dir, table), keep), keep)
 
 
 def word_count(token_rows: DataFrame) -> DataFrame:
@@ -66,6 +66,11 @@ def word_count_running(spark: SparkSession, feed_dir: str) -> DataFrame:
     return running_word_count(tokens(spark, feed_dir, keep=("modified_at",)))
 
 
+def word_count_hot_word(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Running word count over the folder in which one word makes up a third of the text."""
+    return running_word_count(tokens(spark, feed_dir, ("modified_at",), "busy_word_files"))
+
+
 def upper_lines(lines: DataFrame) -> DataFrame:
     """Lines upper-cased by full Unicode case mapping (``ß`` becomes ``SS``)."""
     return lines.select("file_name", "line_no", F.upper("line").alias("text"))
@@ -173,3 +178,5 @@ UNION ALL
 SELECT file_name, line_no, position, c AS copy, 'black' AS word
 FROM t CROSS JOIN (SELECT unnest([1, 2]) AS c) WHERE token = 'black'
 """
+
+WORD_COUNT_HOT_WORD_SQL = WORD_COUNT_RUNNING_SQL.replace("text_files", "busy_word_files")

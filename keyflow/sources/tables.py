@@ -14,10 +14,12 @@ from keyflow import schemas
 
 FEED_SCHEMAS: dict[str, StructType] = {
     "telemetry_feed": schemas.TELEMETRY_FEED,
+    "busy_plate_feed": schemas.TELEMETRY_FEED,
     "temperature_feed": schemas.LINE_FEED,
     "access_feed": schemas.LINE_FEED,
     "pair_feed": schemas.LINE_FEED,
     "text_files": schemas.FILE_TABLE,
+    "busy_word_files": schemas.FILE_TABLE,
     "person_files": schemas.FILE_TABLE,
     "number_feeds": schemas.NUMBER_FEEDS,
     "alarm_log": schemas.ALARM_LOG,

@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["telemetry_feed", "temperature_feed", "access_feed", "pair_feed", "text_files", "person_files",
-          "number_feeds", "alarm_log"]
+          "number_feeds", "alarm_log", "busy_word_files"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -1,4 +1,5 @@
 import datetime as dt
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -46,8 +47,8 @@ def test_parse_matches_brute_force(spark, folder):
         assert tuple(row[f] for f in FIELDS) == brute.parse_line(row["line"]), row["line"]
 
 
-def _brute_alarms(spark, folder):
-    feed = read_feed(spark, data_dir(folder), "telemetry_feed")
+def _brute_alarms(spark, folder, table="telemetry_feed"):
+    feed = read_feed(spark, data_dir(folder), table)
     rows = []
     for r in feed.select("msg_id", F.unix_micros("received_at").alias("u"), "line").collect():
         p = brute.parse_line(r["line"])
@@ -66,6 +67,29 @@ def test_vehicle_alarms_match_sequential_fold(spark, folder):
             or r.created_at.timestamp() * 1000 == pytest.approx(r.timestamp)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_busy_plate_alarms_match_sequential_fold(spark, folder):
+    want = sorted(brute.alarms(_brute_alarms(spark, folder, "busy_plate_feed")))
+    got = vehicle.alarm_cooldown_split(spark, data_dir(folder)).collect()
+    assert sorted((r.plate, r.alarm_type, r.timestamp) for r in got) == want
+
+
+def test_fleet_report_adds_up(spark):
+    alarms = vehicle.vehicle_alarms(spark, data_dir("odd")).collect()
+    log = {(r.plate, r.alarm_type, r.created_at) for r in read_feed(spark, data_dir("odd"), "alarm_log").collect()}
+    parsed = [r.plate for r in vehicle.parse_telemetry(read_feed(spark, data_dir("odd"), "telemetry_feed")).collect() if r.parse_ok]
+    trips = Counter(r.plate for r in vehicle.vehicle_trip_sessions(spark, data_dir("odd")).collect())
+    messages, new, earlier = Counter(parsed), Counter(r.plate for r in alarms), Counter(plate for plate, *_ in log)
+    types = Counter([(r.plate, r.alarm_type) for r in alarms] + [row[:2] for row in log])
+    rows = vehicle.fleet_health_report(spark, data_dir("odd")).collect()
+    assert len(rows) == len({*messages, *earlier})
+    for r in rows:
+        assert (r.messages, r.trips, r.alarms, r.earlier_alarms) == tuple(c[r.plate] for c in (messages, trips, new, earlier))
+        assert (r.last_seen is None) == (r.messages == 0)
+        ranked = sorted((-n, kind) for (plate, kind), n in types.items() if plate == r.plate and kind is not None)
+        assert r.main_alarm == (ranked[0][1] if ranked else None)
+
+
 @pytest.mark.parametrize("alarm_type", list(vehicle.ALARM_TEXT))
 def test_single_rules_match_sequential_fold(spark, alarm_type):
     rows = _brute_alarms(spark, "odd")
