@@ -64,31 +64,6 @@ def process(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: s
     return df.mapInPandas(lambda it: (fn(pdf) for pdf in it), schema)
 
 
-def keyed_fold_batch(df: DataFrame, key: str, order_by: Sequence[str], init: Callable[[], dict],
-                     step: Callable[[dict, pd.DataFrame], pd.DataFrame | None], schema: str) -> DataFrame:
-    """Batch form of keyed state: ``step(state, rows)`` sees each key's rows in order with a per-key dict.
-
-    Rows are hash-partitioned once by key and sorted within partitions; state
-    is carried across Arrow batches, so a key's rows are never all in memory.
-    """
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, state = object(), None
-        for pdf in batches:
-            keys = pdf[key].to_numpy(dtype=object)
-            bounds = [0] + [i for i in range(1, len(keys)) if keys[i] != keys[i - 1]] + [len(keys)]
-            outs = []
-            for s, e in zip(bounds, bounds[1:]):
-                if keys[s] != current:
-                    current, state = keys[s], init()
-                out = step(state, pdf.iloc[s:e])
-                if out is not None and len(out):
-                    outs.append(out)
-            if outs:
-                yield pd.concat(outs, ignore_index=True)
-
-    return df.repartition(key).sortWithinPartitions(key, *order_by).mapInPandas(run, schema)
-
-
 def window_apply(df: DataFrame, keys: Sequence[str], window: Column,
                  fn: Callable[[tuple, pd.Timestamp, pd.Timestamp, dict], Iterable[tuple]],
                  schema: str) -> DataFrame:

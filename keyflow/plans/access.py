@@ -6,7 +6,7 @@ milliseconds. A session of an id ends after one minute without visits.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyflow.functions.formatting import has_time
@@ -17,6 +17,7 @@ from keyflow.session import materialize, output_dir
 from keyflow.sinks.text import write_lines
 from keyflow.sources.tables import read_feed
 
+HOUR_MS = 3_600_000
 VISIT_FIELDS = [Field("session_id", 1), Field("uri", 2), Field("timestamp", 3, strict_long)]
 
 
@@ -50,6 +51,48 @@ def access_session_count(spark: SparkSession, feed_dir: str, out_dir: str | None
     return result
 
 
+def page_moves(visit_rows: DataFrame, gap_ms: int = 60_000) -> DataFrame:
+    """Moves from each page to the next one opened in the same session, one row per pair of pages.
+
+    Visits are ordered within one id and hour at a time. What an hour needs from those
+    before it, their last visit and the running session's start, comes from one summary row
+    an hour, so a very busy id is shared among tasks.
+    """
+    visit = visit_rows.where(has_time("timestamp")).select(
+        "session_id", F.floor(F.col("timestamp") / HOUR_MS).alias("hour"), F.col("timestamp").alias("t"), "line_id",
+        F.substring_index("uri", "?", 1).alias("page"))
+    in_hour = Window.partitionBy("session_id", "hour").orderBy("t", "line_id")
+    visit = (visit.withColumn("before", F.lag(F.struct("t", "page")).over(in_hour))
+             .withColumn("opened", F.when(F.col("t") - F.col("before.t") > gap_ms, F.col("t"))))
+
+    hours = visit.groupBy("session_id", "hour").agg(
+        F.min("t").alias("first"), F.max(F.struct("t", "line_id", "page")).alias("last"), F.max("opened").alias("opened"))
+    by_hour = Window.partitionBy("session_id").orderBy("hour")
+    hours = hours.withColumn("earlier", F.lag("last").over(by_hour))
+    fresh = F.when(F.coalesce(F.col("first") - F.col("earlier.t") > gap_ms, F.lit(True)), F.col("first"))
+    hours = hours.withColumn("fresh", fresh).withColumn("latest", F.coalesce("opened", "fresh"))
+    running = F.last("latest", ignorenulls=True).over(by_hour.rowsBetween(Window.unboundedPreceding, -1))
+    hours = hours.select("session_id", "hour", F.col("earlier.page").alias("earlier_page"), "fresh",
+                         F.coalesce("fresh", running).alias("entered"))
+
+    so_far = F.max("opened").over(in_hour.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    step = visit.withColumn("so_far", so_far).join(hours, ["session_id", "hour"])
+    follows = F.when(F.col("before").isNull(), F.col("fresh").isNull()).otherwise(F.col("opened").isNull())
+    moves = step.where(follows).select(
+        F.when(F.col("before").isNull(), F.col("earlier_page")).otherwise(F.col("before.page")).alias("from_page"),
+        F.col("page").alias("to_page"), "session_id", F.coalesce("so_far", "entered").alias("session_start"))
+    pairs = (moves.groupBy("from_page", "to_page", "session_id", "session_start").agg(F.count("*").alias("n"))
+             .groupBy("from_page", "to_page").agg(F.sum("n").alias("moves"), F.count("*").alias("sessions")))
+    leaving = pairs.groupBy("from_page").agg(F.sum("moves").alias("leaving"))
+    return pairs.join(leaving, "from_page").select(
+        "from_page", "to_page", "moves", "sessions", (F.col("moves") / F.col("leaving")).alias("share"))
+
+
+def visitor_page_flow(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Which pages visitors open next from each page, and how often."""
+    return page_moves(visits(spark, feed_dir))
+
+
 # DuckDB SQL computing the same results from the raw ``access_feed`` table, used to check the jobs above.
 VISITS_SQL = r"""
 WITH cut AS (
@@ -72,3 +115,16 @@ SELECT session_id, make_timestamp(min(timestamp) * 1000) AS session_start,
        make_timestamp((max(timestamp) + 60000) * 1000) AS session_end, count(*) AS visits
 FROM s GROUP BY session_id, sid
 """
+
+PAGE_FLOW_SQL = f"""
+WITH visits AS ({VISITS_SQL}),
+o AS (SELECT session_id, timestamp, line_id, string_split(uri, '?')[1] AS page,
+             lag(string_split(uri, '?')[1]) OVER w AS from_page,
+             coalesce(timestamp - lag(timestamp) OVER w > 60000, true) AS brk
+      FROM visits WINDOW w AS (PARTITION BY session_id ORDER BY timestamp, line_id)),
+s AS (SELECT *, sum(brk::INT) OVER (PARTITION BY session_id ORDER BY timestamp, line_id
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM o),
+m AS (SELECT from_page, page AS to_page, count(*) AS moves, count(DISTINCT (session_id, sid)) AS sessions
+      FROM s WHERE NOT brk GROUP BY ALL)
+SELECT *, moves / sum(moves) OVER (PARTITION BY from_page) AS share FROM m
+"""

@@ -6,17 +6,23 @@ working example of what the hook passes and expects.
 
 from __future__ import annotations
 
-import os
+import uuid
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from keyflow.operators import udfs
 from keyflow.plans import numbers, pairs, temperature, vehicle, words
 from keyflow.session import output_dir
+from keyflow.sources.folders import arrow_files
 from keyflow.sources.tables import read_feed
+from keyflow.streaming.keyed_state import keyed_values
+from keyflow.streaming.sinks import start_table_sink
+
+TOP_SPEED = "plate string, msg_id bigint, top_speed int, messages bigint"
 
 
 def udf_scalar(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -65,22 +71,21 @@ def udf_process(spark: SparkSession, feed_dir: str) -> DataFrame:
     return udfs.process(rows, route, "row_id bigint, output string, value int")
 
 
-def udf_keyed_state(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Per plate in arrival order, named state ``messages`` and ``top_speed``: emit each new top speed."""
-    telemetry = vehicle.parse_telemetry(read_feed(spark, feed_dir, "telemetry_feed")).where("parse_ok")
-    rows = telemetry.select("plate", "received_at", "msg_id", "speed")
+def start_top_speeds(feed_stream: DataFrame, table: str, checkpoint_dir: str,
+                     trigger: dict | None = None) -> StreamingQuery:
+    """Per plate in arrival order, named values ``messages`` and ``top_speed``: write each new top speed to ``table``."""
+    rows = vehicle.parse_telemetry(feed_stream).where("parse_ok").select("plate", "received_at", "msg_id", "speed")
 
-    def step(state: dict, pdf: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        for msg_id, speed in zip(pdf["msg_id"], pdf["speed"]):
-            state["messages"] = state.get("messages", 0) + 1
-            if speed > state.get("top_speed", -(2 ** 31)):
-                state["top_speed"] = int(speed)
-                out.append((pdf["plate"].iloc[0], int(msg_id), int(speed), state["messages"]))
-        return pd.DataFrame(out, columns=["plate", "msg_id", "top_speed", "messages"])
+    def follow(values: dict, pdf: pd.DataFrame, key: tuple) -> pd.DataFrame:
+        speed = pdf["speed"].to_numpy()
+        before = np.maximum.accumulate(np.concatenate(([values.get("top_speed", -(2 ** 31) - 1)], speed)))
+        new, seen = np.flatnonzero(speed > before[:-1]), values.get("messages", 0)
+        values.update(messages=seen + len(pdf), top_speed=int(before[-1]))
+        return pd.DataFrame({"plate": key[0], "msg_id": pdf["msg_id"].to_numpy()[new],
+                             "top_speed": speed[new].astype(np.int32), "messages": seen + new + 1})
 
-    return udfs.keyed_fold_batch(rows, "plate", ["received_at", "msg_id"], dict, step,
-                                 "plate string, msg_id bigint, top_speed int, messages bigint")
+    out = keyed_values(rows, ["plate"], ["received_at", "msg_id"], "messages bigint, top_speed bigint", follow, TOP_SPEED)
+    return start_table_sink(out, table, checkpoint_dir, trigger)
 
 
 def udf_window(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -103,8 +108,9 @@ def udf_sink(spark: SparkSession, feed_dir: str, out_dir: str | None = None) ->
     alarms = vehicle.fire_alarms(vehicle.parse_telemetry(read_feed(spark, feed_dir, "telemetry_feed")))
 
     def write_batch(pdf: pd.DataFrame) -> None:
-        path = target.removeprefix("file:")
-        os.makedirs(path, exist_ok=True)
-        pdf.to_json(f"{path}/{os.getpid()}-{id(pdf)}.jsonl", orient="records", lines=True)
+        files, folder = arrow_files(target)
+        files.create_dir(folder)
+        with files.open_output_stream(f"{folder}/{uuid.uuid4().hex}.jsonl") as out:
+            out.write(pdf.to_json(orient="records", lines=True).encode())
 
     return udfs.deliver(alarms, write_batch)

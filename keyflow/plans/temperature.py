@@ -7,7 +7,7 @@ milliseconds. Windows use the readings' own time, however late a line arrived.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyflow.functions.formatting import float_text, has_time, utc_clock_millis
@@ -24,6 +24,9 @@ READING_FIELDS = [
     Field("timestamp", 3, strict_long),
 ]
 ARRIVAL_BLOCK = 1 << 20
+MINUTE_MS = 60_000
+#: Last reading time, in epoch milliseconds, that the lateness audit takes: the end of the year 9999.
+LAST_AUDITED_MS = 253_402_300_799_999
 
 
 def parse_readings(feed: DataFrame) -> Parsed:
@@ -115,6 +118,69 @@ def city_max_every_five(spark: SparkSession, feed_dir: str) -> DataFrame:
     return every_n_max(readings(spark, feed_dir), 5)
 
 
+def with_lateness(reads: DataFrame, delay_ms: int = 1000) -> DataFrame:
+    """Readings with ``lag``, the milliseconds they lie behind the clock, and ``lost``.
+
+    The clock is the latest timestamp that arrived before, in any city. A reading is lost
+    if its minute had closed ``delay_ms`` before the clock. Arrivals are ordered within
+    ten seconds at a time; only the latest timestamp of each such slot meets in one task.
+    """
+    slotted = reads.withColumn("slot", F.floor(F.unix_micros("received_at") / 10_000_000))
+    before = (Window.unboundedPreceding, -1)
+    in_slot = Window.partitionBy("slot").orderBy("received_at", "line_id").rowsBetween(*before)
+    slots = slotted.groupBy("slot").agg(F.max("timestamp").alias("latest")).select(
+        "slot", F.max("latest").over(Window.orderBy("slot").rowsBetween(*before)).alias("earlier"))
+    timed = (slotted.withColumn("clock", F.max("timestamp").over(in_slot)).join(slots, "slot")
+             .withColumn("clock", F.greatest("clock", "earlier")))
+    closes = F.col("timestamp") - F.pmod("timestamp", F.lit(MINUTE_MS)) + MINUTE_MS
+    return timed.select(
+        *reads.columns, F.greatest(F.coalesce(F.col("clock") - F.col("timestamp"), F.lit(0)), F.lit(0)).alias("lag"),
+        F.coalesce(closes <= F.col("clock") - delay_ms, F.lit(False)).alias("lost"))
+
+
+def lag_bound(timed: DataFrame, percent: int = 99) -> DataFrame:
+    """Per city, the smallest ``lag`` that at least ``percent`` of its readings don't exceed.
+
+    The minute that holds it is found from counts per minute, then the lag within that minute.
+    """
+    lags = timed.groupBy("city", "lag").agg(F.count("*").alias("n")).withColumn("minute", F.floor(F.col("lag") / MINUTE_MS))
+    minutes = lags.groupBy("city", "minute").agg(F.sum("n").alias("n"))
+    by_city = Window.partitionBy("city")
+    minutes = (minutes.withColumn("upto", F.sum("n").over(by_city.orderBy("minute")))
+               .withColumn("needed", F.sum("n").over(by_city) * percent)
+               .where((F.col("upto") * 100 >= F.col("needed")) & ((F.col("upto") - F.col("n")) * 100 < F.col("needed")))
+               .select("city", "minute", (F.col("upto") - F.col("n")).alias("below"), "needed"))
+    upto = F.col("below") + F.sum("n").over(Window.partitionBy("city", "minute").orderBy("lag"))
+    return (lags.join(minutes, ["city", "minute"]).withColumn("upto", upto)
+            .where(F.col("upto") * 100 >= F.col("needed")).groupBy("city").agg(F.min("lag").alias(f"lag_{percent}")))
+
+
+def lateness_by_city(timed: DataFrame) -> DataFrame:
+    """Per city: readings, late and lost ones, the 99% lag, and the minutes whose maximum the lost ones change."""
+    minute = F.floor(F.col("timestamp") / MINUTE_MS)
+    minutes = timed.groupBy("city", minute.alias("minute")).agg(
+        F.count("*").alias("n"), F.count_if(F.col("lag") > 0).alias("late"), F.count_if("lost").alias("lost"),
+        F.max("temperature").alias("top"), F.max(F.when(~F.col("lost"), F.col("temperature"))).alias("live_top"))
+    cities = minutes.groupBy("city").agg(
+        F.sum("n").alias("readings"), F.sum("late").alias("late"), F.sum("lost").alias("lost"),
+        F.count_if(~F.col("top").eqNullSafe(F.col("live_top"))).alias("wrong_windows"))
+    return cities.join(lag_bound(timed), "city").select("city", "readings", "late", "lost", "lag_99", "wrong_windows")
+
+
+def late_reading_audit(spark: SparkSession, feed_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How late each city's readings arrive, and what live one-minute maxima with a second's allowance lose.
+
+    Lost readings go to ``out_dir``/late, readings whose time is out of range to ``out_dir``/rejects.
+    """
+    out_dir = output_dir(spark, "late-readings", out_dir)
+    reads = readings(spark, feed_dir)
+    in_range = F.col("timestamp").between(0, LAST_AUDITED_MS)
+    write_rejects(reads.where(~in_range), f"{out_dir}/rejects")
+    timed = materialize(with_lateness(reads.where(in_range)), f"{out_dir}/timed")
+    timed.where("lost").write.parquet(f"{out_dir}/late")
+    return lateness_by_city(timed)
+
+
 # DuckDB SQL computing the same results from the raw ``temperature_feed`` table, used to check the jobs above.
 READINGS_SQL = r"""
 WITH cut AS (
@@ -163,3 +229,18 @@ SELECT city, CAST((rn - 1) // 5 + 1 AS BIGINT) AS group_no, max(temperature) AS
        arg_min(timestamp, line_id) AS timestamp
 FROM n GROUP BY city, (rn - 1) // 5 HAVING count(*) = 5
 """
+
+LATE_READINGS_SQL = f"""
+WITH readings AS (SELECT * FROM ({READINGS_SQL}) WHERE timestamp BETWEEN 0 AND {LAST_AUDITED_MS}),
+c AS (SELECT *, timestamp // 60000 AS minute,
+             max(timestamp) OVER (ORDER BY received_at, line_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS clock
+      FROM readings),
+t AS (SELECT *, greatest(coalesce(clock - timestamp, 0), 0) AS lag,
+             coalesce((minute + 1) * 60000 <= clock - 1000, false) AS lost FROM c),
+w AS (SELECT city, max(temperature) IS DISTINCT FROM max(temperature) FILTER (NOT lost) AS wrong FROM t GROUP BY city, minute),
+r AS (SELECT city, lag, row_number() OVER (PARTITION BY city ORDER BY lag) AS k, count(*) OVER (PARTITION BY city) AS n FROM t)
+SELECT city, count(*) AS readings, count(*) FILTER (lag > 0) AS late, count(*) FILTER (lost) AS lost,
+       (SELECT min(r.lag) FROM r WHERE r.city = t.city AND 100 * k >= 99 * n) AS lag_99,
+       (SELECT count(*) FROM w WHERE w.city = t.city AND wrong) AS wrong_windows
+FROM t GROUP BY city
+"""

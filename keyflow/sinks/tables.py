@@ -33,6 +33,11 @@ def _published(spark: SparkSession, table: str) -> dict[str, str]:
             for commit, _, attempt in (name.rpartition("~") for name in sorted(names, reverse=True))}
 
 
+def commit_count(spark: SparkSession, table: str) -> int:
+    """How many commits of ``table`` are published."""
+    return len(_published(spark, table))
+
+
 def append_once(df: DataFrame, table: str, commit_id: str) -> bool:
     """Write ``df`` as commit ``commit_id`` of ``table`` unless that commit is already published.
 
@@ -50,7 +55,7 @@ def append_once(df: DataFrame, table: str, commit_id: str) -> bool:
     return True
 
 
-def read_table(spark: SparkSession, table: str, schema: StructType, commit_id: str | None = None) -> DataFrame:
+def read_table(spark: SparkSession, table: str, schema: StructType | str, commit_id: str | None = None) -> DataFrame:
     """All published rows of ``table``, or those of one commit, with the given schema."""
     folders = _published(spark, table)
     paths = [path for commit, path in folders.items() if commit_id in (None, commit)]

@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import StructType
 
@@ -72,3 +72,26 @@ def keyed_fold(df: DataFrame, key: Sequence[str], order_by: Sequence[str], state
     processor = _FoldProcessor(state_schema, order_by, step)
     return df.groupBy(*key).transformWithStateInPandas(
         statefulProcessor=processor, outputStructType=output_schema, outputMode="Append", timeMode="None")
+
+
+def keyed_values(df: DataFrame, key: Sequence[str], order_by: Sequence[str], values: str,
+                 fn: Callable[[dict, pd.DataFrame, tuple], pd.DataFrame], output_schema: str) -> DataFrame:
+    """Run user function ``fn(values, rows, key)`` over each key's rows in order.
+
+    ``values`` declares the named values that a key keeps across rows, micro-batches and
+    restarts. The function reads and sets them in its dict; those never set are missing.
+    """
+    schema = StructType.fromDDL(values)
+
+    def step(state, rows: pd.DataFrame, key: tuple):
+        kept = {} if state is None else {n: v for n, v in zip(schema.names, state) if v is not None}
+        out = fn(kept, rows, key)
+        return tuple(kept.get(n) for n in schema.names), out
+
+    return keyed_fold(df, key, order_by, schema, step, output_schema)
+
+
+def read_keyed_values(spark: SparkSession, checkpoint_dir: str) -> DataFrame:
+    """Each key with its values, as the query that keeps ``checkpoint_dir`` last saved them."""
+    state = spark.read.format("statestore").option("stateVarName", "fold").load(checkpoint_dir)
+    return state.select("key.*", "value.*")
