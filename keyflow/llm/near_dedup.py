@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -92,17 +93,14 @@ def signatures(docs: DataFrame) -> DataFrame:
     return docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text").mapInArrow(_sign, SIGNATURE)
 
 
-def _compare(table: pa.Table, nearest: int) -> pa.Table:
-    """Near sketches of one bucket block that lie in different parts.
+def _compare(node: np.ndarray, part: np.ndarray, side: np.ndarray, sides: tuple[int, int], sketch: np.ndarray,
+             nearest: int) -> tuple[np.ndarray, np.ndarray]:
+    """Near sketches of one pair of blocks that lie in different parts.
 
     With ``nearest`` above 0 these are pairs of each row and its nearest partners, else
     edges that connect all rows with near sketches.
     """
-    table = table.combine_chunks()
-    node, part, side = (table[c].to_numpy() for c in ("node", "part", "side"))
-    sketch = table["sketch"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(node), -1)
-    rows = np.flatnonzero(side == table["i"][0].as_py())
-    others = np.flatnonzero(side == table["j"][0].as_py())
+    rows, others = (np.flatnonzero(side == x) for x in sides)
     near, pairs = [], [(np.empty(0, np.int64),) * 2]
     for at in range(0, len(rows), 256):
         x = rows[at:at + 256]
@@ -122,14 +120,34 @@ def _compare(table: pa.Table, nearest: int) -> pa.Table:
     if near:
         pairs.append(block_components(np.concatenate(near), node[rows], node[others]))
     a, b = (np.concatenate(x) for x in zip(*pairs))
-    return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+    return np.minimum(a, b), np.maximum(a, b)
+
+
+def _compare_sorted(batches: Iterator[pa.RecordBatch], nearest: int) -> Iterator[pa.RecordBatch]:
+    """``_compare`` for each pair of blocks in rows sorted by them; only an unfinished pair is held back."""
+    held = None
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            held = pa.concat_tables([held, pa.table(batch)]) if held else pa.table(batch)
+        if not held:
+            continue
+        held = held.combine_chunks()
+        key, i, j, side, node, part = (held[c].to_numpy() for c in ("key", "i", "j", "side", "node", "part"))
+        sketch = held["sketch"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(node), -1)
+        new = (key[1:] != key[:-1]) | (i[1:] != i[:-1]) | (j[1:] != j[:-1])
+        bounds = [0, *(np.flatnonzero(new) + 1).tolist(), *([len(node)] if batch is None else [])]
+        found = [_compare(node[x:y], part[x:y], side[x:y], (i[x], j[x]), sketch[x:y], nearest)
+                 for x, y in zip(bounds, bounds[1:]) if (part[x:y] != part[x]).any()]
+        held = held.slice(bounds[-1])
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], ["a", "b"])
 
 
 def _bucket_pairs(members: DataFrame, parts: DataFrame, sketches: DataFrame, nearest: int) -> DataFrame:
     """What ``_compare`` finds in the buckets that hold several components.
 
     A large bucket is split into blocks of about ``BLOCK_ROWS`` rows, and each pair of
-    blocks is one group, so no group grows with the bucket.
+    blocks is compared on its own, so no comparison grows with the bucket.
     """
     placed = (members.where("members > 2").join(parts, members.node == parts.id, "left")
               .select("key", "node", "members", F.coalesce("component", "node").alias("part")))
@@ -139,8 +157,9 @@ def _bucket_pairs(members: DataFrame, parts: DataFrame, sketches: DataFrame, nea
              .withColumn("side", F.pmod(F.xxhash64("node"), blocks).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
              .withColumns({"i": F.least("side", "other"), "j": F.greatest("side", "other")}))
-    return (dealt.select("key", "i", "j", "side", "node", "part", "sketch").groupBy("key", "i", "j")
-            .applyInArrow(lambda table: _compare(table, nearest), "a long, b long").distinct())
+    return (dealt.select("key", "i", "j", "side", "node", "part", "sketch").repartition("key", "i", "j")
+            .sortWithinPartitions("key", "i", "j")
+            .mapInArrow(lambda batches: _compare_sorted(batches, nearest), "a long, b long").distinct())
 
 
 def _exact_links(table: pa.Table) -> pa.Table:
