@@ -1,9 +1,10 @@
 """License notices in texts: exact phrases, and set-similarity with notice templates.
 
-A text block matches a template when it contains at least ``CONTAINMENT`` of the template's
-distinct words. Words are ordered by how few documents hold them. A block that matches must
-hold one of a template's first, rarest words, so only such blocks are compared; the length
-and position filters then drop blocks that cannot reach the threshold any more.
+A text matches a template when some window of it, half as long again as the template, holds at
+least ``CONTAINMENT`` of the template's distinct words. Windows run over line breaks, so a wrapped
+notice is found, and words scattered over a long line do not add up. Words are ordered by how few
+documents hold them. A window that matches must hold one of a template's first, rarest words, so
+only the windows around those words are compared.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ TEMPLATES = {
     "this source code form is subject to the terms of the mozilla public license": "mpl-2.0",
 }
 CONTAINMENT = 0.9
+#: Words of a window for each word of its template. The rest leaves room for words put between those of the notice.
+WINDOW = 1.5
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
@@ -63,18 +66,25 @@ def rare_first(docs: DataFrame) -> dict[str, list[str]]:
     return {t: sorted(set(t.split()), key=lambda w: (counts.get(w, 0), w)) for t in TEMPLATES}
 
 
-def _containment(block: Column, words: list[str]) -> Column:
-    """The share of ``words`` that a block of distinct words holds, or 0 where it is under the threshold."""
-    needed = ceil(CONTAINMENT * len(words))
-    prefix = words[:len(words) - needed + 1]
-    share = F.size(F.array_intersect(block, F.array(*map(F.lit, words)))) / F.lit(float(len(words)))
-    rest_suffices = F.greatest(*(F.when(F.array_contains(block, w), len(words) - k).otherwise(0)
-                                 for k, w in enumerate(prefix)), F.lit(0)) >= needed
-    return F.when((F.size(block) >= needed) & rest_suffices & (share >= CONTAINMENT), share).otherwise(0.0)
+def _prefix(words: list[str]) -> list[str]:
+    """The first of a template's ordered ``words``, of which every match holds one."""
+    return words[:len(words) - ceil(CONTAINMENT * len(words)) + 1]
 
 
-def _best_containment(words: list[str]) -> Column:
-    return F.coalesce(F.array_max(F.transform("blocks", lambda block: _containment(block, words))), F.lit(0.0))
+def _best_containment(template: str, words: list[str]) -> Column:
+    """The largest share of ``words`` that a window of the text holds, or 0 where it is under the threshold."""
+    width = ceil(WINDOW * len(template.split()))
+
+    def share(first: Column, length: Column | int) -> Column:
+        return F.size(F.array_intersect(F.slice("words", first, length), F.array(*map(F.lit, words)))) / F.lit(float(len(words)))
+
+    def best(anchor: Column) -> Column:
+        first = F.greatest(anchor["at"] - width + 1, F.lit(1))
+        return F.when(share(first, anchor["at"] - first + width) >= CONTAINMENT,
+                      F.array_max(F.transform(F.sequence(first, anchor["at"]), lambda at: share(at, width))))
+
+    near = F.transform(F.filter("anchors", lambda x: x["word"].isin(_prefix(words))), best)
+    return F.coalesce(F.array_max(F.filter(near, lambda x: x >= CONTAINMENT)), F.lit(0.0))
 
 
 def find_licenses(docs: DataFrame) -> DataFrame:
@@ -82,19 +92,19 @@ def find_licenses(docs: DataFrame) -> DataFrame:
 
     ``n_base`` counts the places of all phrases; ``first_word`` and ``last_word`` are the smallest
     and largest of their positions, null without any. ``labels`` adds those of templates
-    found in a line. ``score`` is 1 with a phrase, else the best containment found. Null and
+    found in a window. ``score`` is 1 with a phrase, else the best containment found. Null and
     empty texts have no words; other columns are ignored.
     """
     ordered = rare_first(docs)
-    rare = sorted({w for words in ordered.values() for w in words[:len(words) - ceil(CONTAINMENT * len(words)) + 1]})
+    rare = sorted({w for words in ordered.values() for w in _prefix(words)})
     text = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("whole_text")).withColumn("plain_text", _plain("whole_text"))
     text = text.withColumn("lower_text", F.lower("plain_text"))
-    lines = F.filter(F.split("whole_text", r"[\r\n]+"), lambda x: F.lower(_plain(x)).rlike(f" ({'|'.join(rare)}) "))
-    blocks = F.when(F.col("lower_text").rlike(f" ({'|'.join(rare)}) "),
-                    F.transform(lines, lambda x: F.array_distinct(F.split(F.trim(F.lower(_plain(x))), " "))))
-    shares = [_best_containment(words) for words in ordered.values()]
+    words = F.when(F.col("lower_text").rlike(f" ({'|'.join(rare)}) "), F.split(F.trim("lower_text"), " "))
+    anchors = F.filter(F.transform("words", lambda w, k: F.when(w.isin(rare), F.struct((k + 1).alias("at"), w.alias("word")))),
+                       lambda x: x.isNotNull())
     found = text.select("doc_id", F.greatest(_spaces(F.col("plain_text")) - 1, F.lit(0)).cast("long").alias("n_words"),
-                        F.array(*map(_places, PHRASES)).alias("places"), blocks.alias("blocks"))
+                        F.array(*map(_places, PHRASES)).alias("places"), words.alias("words")).withColumn("anchors", anchors)
+    shares = [_best_containment(t, words) for t, words in ordered.items()]
     found = found.select("doc_id", "n_words", "places", F.array(*shares).alias("shares"))
     base = F.array_compact(F.array(*(F.when(F.col("places")[k].isNotNull(), label) for k, label in enumerate(PHRASES.values()))))
     more = F.array_compact(F.array(*(F.when(F.col("shares")[k] > 0, TEMPLATES[t]) for k, t in enumerate(ordered))))

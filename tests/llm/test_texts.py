@@ -75,6 +75,20 @@ def test_licenses_in_text(spark):
     assert [(r.n_words, r.n_base, r.labels) for r in rows[1:4]] == [(0, 0, "")] * 3
 
 
+def test_license_notices_across_lines_but_not_from_scattered_words(spark):
+    wrapped = {
+        "mit-text": "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and more",
+        "bsd-text": " * Redistribution and use in source and binary forms, with or without\r\n * modification, are permitted",
+        "mpl-2.0": "This Source Code Form is subject to the terms of\nthe Mozilla Public License",
+    }
+    scattered = " ".join(f"{w} and then we went on with other things" for w in
+                         "this source code form is subject to the terms of public license mozilla".split())
+    texts = [*wrapped.values(), *(f"{'before ' * 50}{t}{' after' * 50}" for t in wrapped.values()), scattered]
+    rows = licenses.find_licenses(_docs(spark, texts)).orderBy("doc_id").collect()
+    assert [r.labels for r in rows] == [*wrapped, *wrapped, ""]
+    assert [r.score for r in rows] == [1.0] * 6 + [0.0]
+
+
 def test_toxicity_on_documents_it_has_not_seen(spark):
     # Made-up insults mark the toxic documents.
     texts = [f"plain words {k % 7} about nothing much " * 5 + ("you vile toad " if k % 3 == 0 else "") for k in range(300)]
