@@ -191,6 +191,7 @@ def _remaining_links(candidates: DataFrame, parts: DataFrame, docs: DataFrame) -
     """
     spark = docs.sparkSession
     clusters = connected_components(candidates.union(as_edges(parts))).withColumnRenamed("component", "cluster")
+    clusters = clusters.union(clusters.select("cluster", "cluster").distinct())  # a smallest id has no row of its own
     placed = clusters.join(parts, "id", "left").select(
         F.col("id").alias("node"), "cluster", F.coalesce("component", "id").alias("part"))
     sizes = placed.groupBy("cluster", "part").agg(F.count("*").alias("n"))

@@ -45,6 +45,17 @@ def test_near_duplicates_match_all_pairs(spark):
         (k, len(s), part[k], part[k] == k) for k, s in enumerate(sets)]
 
 
+def test_remaining_links_reach_the_smallest_document(spark):
+    words = [f"w{k}" for k in range(60)]
+    family = [" ".join(words[:44] + [f"y{n}-{k}" for k in range(16)]) for n in range(6)]
+    docs = _docs(spark, [" ".join(words), *family, " ".join(words + ["end"]), "a b c d e f", "a b c d e f g"])
+    edges = "a long, b long"
+    candidates = spark.createDataFrame([(0, k) for k in range(1, 8)] + [(8, 9)], edges)
+    parts = spark.createDataFrame([(k, 1) for k in range(2, 7)], "id long, component long")
+    found = near_dedup._remaining_links(candidates, parts, docs).distinct().collect()
+    assert {(r.a, r.b) for r in found} == {(0, 7)}
+
+
 def test_tokens_match_reference_library_and_decode(spark):
     ranks = byte_pairs.default_ranks()
     own = tiktoken.Encoding("own", pat_str=byte_pairs.SPLIT_PATTERN, mergeable_ranks=byte_pairs.read_ranks(ranks), special_tokens={})
