@@ -1,15 +1,18 @@
 """Personal data and secrets in texts, found by patterns and by weak supervision.
 
-Four kinds have exact patterns: email, ip, card and phone. Credentials have none, so every
-long word that mixes letters and digits is a candidate. A pattern, a word list, the words
-before it and its shape vote on each candidate. Expectation-maximisation estimates how
-reliable each voter is without any labels, and a naive Bayes classifier over the votes and
-the candidate's length decides which candidates are secrets.
+Four kinds have exact patterns: email, ip, card and phone. The others have none, so patterns
+only name candidates: long words that mix letters and digits (secret), other values given to a
+credential word (password), capitalised words after a first name or a form of address (name), and
+street lines (address). Voters look at each candidate's form, at word lists and at the words before
+it. Expectation-maximisation estimates for each kind how reliable its voters are without any
+labels, and a naive Bayes classifier over the votes decides which candidates are private.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from math import exp, log
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,13 +20,43 @@ from pyspark.sql import functions as F
 from keyflow.session import materialize, work_dir
 
 _MAIL = "[A-Za-z0-9._%+-]"
+_KEY = r"(?=[A-Za-z_/+-]*+[0-9])(?=[0-9_/+-]*+[A-Za-z])[A-Za-z0-9_/+-]{12,}+={0,2}+"
+_CREDENTIAL = r"(?i:password|passwd|passphrase|pwd|secret|token|api.?key|access.?key|credentials?)(?:[_-][A-Za-z0-9_-]{0,20})?"
+#: Common first names of the languages that the lists cover: English, German, French and Spanish.
+FIRST_NAMES = """Adam Alan Alejandro Alexander Alice Amy Ana Andrea Andreas Andrew Angela Anna Anne Anthony Antoine Antonio
+    Barbara Benjamin Bernd Brian Camille Carlos Carmen Carol Catherine Charles Charlotte Chloé Christian Christine Christopher
+    Claire Claudia Daniel David Deborah Diego Dieter Donald Donna Edward Elena Elizabeth Emily Emma Eric Eva Fernando Francisco
+    François Frank Gabriel George Hannah Hans Heinz Helen Helga Henry Inés Isabel Jack Jacques James Jane Jason Javier Jean
+    Jeffrey Jennifer Jessica Joan John Jonathan Jorge José Joseph Joshua Juan Julia Julie Jürgen Karen Karin Karl Katharina
+    Kenneth Kevin Klaus Laura Léa Linda Lisa Louis Lucas Lucía Luis Manfred Manuel Margaret María Maria Marie Mark Martin Mary
+    Matthew Melissa Michael Michel Michelle Miguel Monika Nancy Nathalie Nicolas Nicole Olivia Pablo Patricia Paul Pedro Peter
+    Petra Philippe Pierre Rachel Rafael Rebecca Renate Richard Robert Ronald Rosa Ruth Ryan Sabine Samuel Sandra Sarah Scott
+    Sofía Sophie Stefan Stephanie Stephen Steven Susan Susanne Thomas Timothy Ursula Uwe Werner William Wolfgang""".split()
+_TITLE = r"(?:Mr|Mrs|Ms|Miss|Dr|Prof|Herrn?|Frau|Mme|Madame|Monsieur|Sr|Sra|Señora?)\.?"
+_NAMED = r"(?:[Nn]ame(?: is|:)|[Dd]ear|[Ss]igned(?: by|,|:)|[Cc]ontact:?|I am|je m'appelle|ich heiße|me llamo)"
+_CAPITAL = r"\p{Lu}[\p{L}'’-]++"
+_PARTICLES = "(?:(?:van|von|der|de|del|di|la|le) ){0,2}"
+_STREET = "(?:Street|St|Road|Rd|Avenue|Ave|Lane|Ln|Drive|Dr|Boulevard|Blvd|Way|Court|Ct|Square|Sq|Place|Pl|Terrace|Close|Crescent|Highway|Hwy)"
+_RUE = "(?:[Rr]ue|[Aa]venue|[Bb]oulevard|[Pp]lace|[Cc]hemin|[Qq]uai|[Aa]llée|[Ii]mpasse)"
+_CALLE = "(?:Calle|Avenida|Avda\\.|Plaza|Paseo|Camino)"
+_OF = "(?:(?:de|du|des|la|las|los|del|el|le|les) |[dl]['’]){0,2}"
+_TOWN = rf"(?:,? (?:[A-Z]-)?[0-9]{{5}} {_CAPITAL}|(?:, {_CAPITAL}(?: {_CAPITAL})?){{1,2}},?(?: [A-Z]{{2}})? (?:[0-9]{{5}}(?:-[0-9]{{4}})?|[A-Z]{{1,2}}[0-9][0-9A-Z]? [0-9][A-Z]{{2}})(?![0-9A-Za-z]))"
 #: Patterns by kind. They never backtrack, and a search starts only where a run of characters does.
 PATTERNS = {
     "email": rf"(?:\G|(?<!{_MAIL})){_MAIL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?:\G|(?<![0-9]))[0-9]++(?:\.[0-9]++){3}",
     "card": r"[0-9](?:[\x20-]?+[0-9]){11,}+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    "secret": r"(?<![A-Za-z0-9_])(?=[A-Za-z_]*+[0-9])(?=[0-9_]*+[A-Za-z])[A-Za-z0-9_]{12,}+",
+    "secret": rf"(?<![A-Za-z0-9_/+-]){_KEY}",
+    "password": rf"(?<=[=:][\s\"']{{0,4}})(?![\s\"'=:])(?<={_CREDENTIAL}[\"']?\s{{0,3}}[=:]{{1,2}}\s{{0,3}}[\"']?)"
+                r"(?:(?<=\")[^\"\n]{1,200}+(?=\")|(?<=')[^'\n]{1,200}+(?=')|\S+?(?=[.,;]?(?:\s|\z)))",
+    "name": rf"(?<![\p{{L}}0-9_])(?=\p{{Lu}})(?:(?:{'|'.join(FIRST_NAMES)})(?=[ -]{_PARTICLES}\p{{Lu}})|(?<=(?:{_TITLE}|{_NAMED}) ){_CAPITAL})"
+            rf"(?:-{_CAPITAL})?(?: (?:\p{{Lu}}\.|{_PARTICLES}{_CAPITAL})){{0,3}}",
+    "address": rf"(?<![\p{{L}}0-9_])(?:[0-9]{{1,5}}[A-Za-z]?,? (?!The |This |A )(?:(?:{_CAPITAL}|[0-9]{{1,3}}(?:st|nd|rd|th)|[NSEW]\.?) ){{1,3}}?{_STREET}(?!\p{{L}})\.?"
+               rf"|[0-9]{{1,4}}(?: bis| ter)?,? {_RUE} {_OF}{_CAPITAL}(?: {_CAPITAL})?"
+               rf"|{_CALLE} {_OF}{_CAPITAL}(?: {_OF}{_CAPITAL}){{0,2}},? [0-9]{{1,4}}"
+               rf"|(?=\p{{Lu}})[\p{{L}}-]{{1,40}}(?:[Ss]traße|[Ss]trasse|[Ss]tr\.|weg|platz|gasse|allee) [0-9]{{1,4}}[a-z]?(?![\p{{L}}0-9])"
+               rf"|(?<=(?:[Aa]ddress|[Aa]dresse|[Aa]nschrift|[Dd]irección): ?)[0-9]{{1,5}}[A-Za-z]? {_CAPITAL}(?: {_CAPITAL}){{0,3}}){_TOWN}?",
 }
 #: A text without this character has no match, which saves the search.
 NEEDED = {"email": "@", "ip": ".", "phone": "+"}
@@ -31,7 +64,19 @@ NEEDED = {"email": "@", "ip": ".", "phone": "+"}
 KEY_FORMATS = r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{64})$"
 KEY_WORDS = r"(?i)(password|passwd|secret|token|api.?key|access.?key|credential|akia)"
 EXACT_KINDS = ["email", "ip", "card", "phone"]
-VOTERS = ["format", "words", "context", "shape"]
+#: Values that stand for a password or say that there is none, and capitalised words that end no person's name.
+PLACEHOLDERS = (r"(?i)^\W*(|[0-9]{1,5}|none|null|nil|true|false|yes|no|required|optional|invalid|expired|missing|unknown|empty|your|the|an?|is|this|"
+                r"that|it|to|for|string|str|text|value|example|changeme|x+|enter|please|see|must|not|and|or|if|when|[$%][({].*|<.*>)\W*$")
+NO_SURNAMES = rf" ({_STREET}|Station|Garden|Gardens|Park|University|College|School|Hospital|Church|Museum|Bridge|Airport|Island|River|Lake|Day|License|Foundation|Inc|Ltd|GmbH)$"
+#: Kinds without exact patterns, in order of rank, with their voters.
+VOTERS = {
+    "secret": ["format", "words", "context", "shape"],
+    "password": ["mixed", "assigned", "long", "no placeholder"],
+    "name": ["first name", "context", "title", "shape"],
+    "address": ["street", "number", "context", "town"],
+}
+#: Words without any vote that are counted for each candidate. Without them, a kind whose candidates are all private is split in two.
+ORDINARY_WORDS = 10
 SPAN = "struct<start: int, rank: int, end: int, kind: string, votes: array<int>>"
 
 
@@ -83,56 +128,88 @@ def base_spans(text: str) -> Column:
     return F.array_sort(F.concat(*(spans(rank, kind) for rank, kind in enumerate(EXACT_KINDS))))
 
 
+def _votes(kind: str, value: Column, lead: Column) -> list[Column]:
+    if kind == "secret":
+        return [value.rlike(KEY_FORMATS), F.concat(lead, value).rlike(KEY_WORDS), lead.rlike(r"[=:]\s*[\"']?$"),
+                F.length(F.regexp_replace(value, "[^0-9]", "")) * 5 >= F.length(value)]
+    if kind == "password":
+        return [value.rlike("[A-Za-z]") & value.rlike("[^A-Za-z]"), lead.rlike(r"(=\s*[\"']?|[\"'])$"), F.length(value) >= 8,
+                ~value.rlike(PLACEHOLDERS)]
+    if kind == "name":
+        titled = lead.rlike(rf"(?<!\p{{L}}){_TITLE} $")
+        return [value.rlike(rf"^({'|'.join(FIRST_NAMES)})(?!\p{{L}})"), titled | lead.rlike(rf"{_NAMED} $"), titled,
+                value.contains(" ") & ~value.rlike(NO_SURNAMES)]
+    return [value.rlike(rf"(?i)(?<!\p{{L}})({_STREET}|{_RUE}|{_CALLE})(?!\p{{L}})|(straße|strasse|str\.|weg|platz|gasse|allee) "),
+            value.rlike("[0-9]"), lead.rlike(r"(?i)(address|adresse|anschrift|dirección|live[sd]? (at|in)|ship to|wohn\p{L}*( in)?|habite( au)?|vivo en)\W*$"),
+            value.rlike(f"{_TOWN}$")]
+
+
 def candidate_spans(text: str, base: str) -> Column:
-    """Possible secrets outside the ``base`` spans, with the voters' votes and a length class."""
-    def vote(x: Column) -> Column:
-        value, lead = x["value"], x["lead"]
-        votes = [value.rlike(KEY_FORMATS), F.concat(lead, value).rlike(KEY_WORDS), lead.rlike(r"[=:]\s*[\"']?$"),
-                 F.length(F.regexp_replace(value, "[^0-9]", "")) * 5 >= F.length(value)]
-        return F.struct(x["start"], F.lit(4).alias("rank"), x["end"], F.lit("secret").alias("kind"),
-                        F.array(*(v.cast("int") for v in votes), F.least(F.length(value) / 10, F.lit(6)).cast("int")).alias("votes"))
+    """Possible private data outside the ``base`` spans, with the voters' votes and, for secrets, a length class.
+
+    A value given to a credential word is taken whole; it is a secret when it has a key's form, else a password.
+    """
+    def spans(hits: Column, kind: str) -> Column:
+        def vote(x: Column) -> Column:
+            size = F.least(F.length(x["value"]) / 10, F.lit(6)) if kind == "secret" else F.lit(0)
+            return F.struct(x["start"], F.lit(len(EXACT_KINDS) + [*VOTERS].index(kind)).alias("rank"), x["end"], F.lit(kind).alias("kind"),
+                            F.array(*(v.cast("int") for v in _votes(kind, x["value"], x["lead"])), size.cast("int")).alias("votes"))
+
+        free = F.filter(hits, lambda x: ~F.exists(base, lambda b: (b["start"] < x["end"]) & (x["start"] < b["end"])))
+        return F.transform(free, vote).cast(f"array<{SPAN}>")
 
-    free = F.filter(_hits(text, "secret"),
-                    lambda x: ~F.exists(base, lambda b: (b["start"] < x["end"]) & (x["start"] < b["end"])))
-    return F.transform(free, vote).cast(f"array<{SPAN}>")
+    given = _hits(text, "password")
+    keys = F.filter(_hits(text, "secret"), lambda x: ~F.exists(given, lambda g: (g["start"] < x["end"]) & (x["start"] < g["end"])))
+    return F.concat(spans(F.concat(keys, F.filter(given, lambda x: x["value"].rlike(f"^{_KEY}$"))), "secret"),
+                    spans(F.filter(given, lambda x: ~x["value"].rlike(f"^{_KEY}$")), "password"),
+                    spans(_hits(text, "name"), "name"), spans(_hits(text, "address"), "address"))
 
 
 def fit_votes(counts: dict[tuple[int, ...], int], rounds: int = 50) -> set[tuple[int, ...]]:
-    """The vote patterns of secrets, from how often each pattern occurs.
+    """The vote patterns of private data, from how often each pattern occurs.
 
     Expectation-maximisation on two classes with independent voters; the last entry of a
     pattern is the length class, which only the final classifier uses.
     """
-    total = sum(counts.values())
+    total, width = sum(counts.values()), max(map(len, counts), default=1) - 1
     belief = {x: 0.9 if sum(x[:-1]) * 2 >= len(x) - 1 else 0.1 for x in counts}
 
-    def classify(width: int) -> dict[tuple[int, ...], float]:
+    def classify(entries: int) -> dict[tuple[int, ...], float]:
         mass = {c: sum(n * (belief[x] if c else 1 - belief[x]) for x, n in counts.items()) for c in (0, 1)}
         odds = {}
         for x in counts:
             odds[x] = log((mass[1] + 1) / (mass[0] + 1))
-            for k in range(width):
+            for k in range(entries):
                 same = {c: sum(n * (belief[y] if c else 1 - belief[y]) for y, n in counts.items() if y[k] == x[k]) for c in (0, 1)}
                 odds[x] += log((same[1] + 0.5) / (mass[1] + 1)) - log((same[0] + 0.5) / (mass[0] + 1))
         return {x: 1 / (1 + exp(-max(-500.0, min(500.0, o)))) for x, o in odds.items()}
 
     for _ in range(rounds if total else 0):
-        belief = classify(len(VOTERS))
-    return {x for x, p in (classify(len(VOTERS) + 1) if total else {}).items() if p >= 0.5 and sum(x[:-1]) >= 2}
+        belief = classify(width)
+    return {x for x, p in (classify(width + 1) if total else {}).items() if p >= 0.5 and sum(x[:-1]) >= 2}
 
 
 def _with_candidates(docs: DataFrame) -> DataFrame:
     return (docs.withColumn("whole_text", F.coalesce("text", F.lit(""))).withColumn("base_found", base_spans("whole_text"))
-            .withColumn("secrets_found", candidate_spans("whole_text", "base_found")))
+            .withColumn("candidates_found", candidate_spans("whole_text", "base_found")))
 
 
 def _all_spans(found: DataFrame) -> Column:
     """Base spans and accepted candidates; votes are learnt from all rows of ``found``."""
-    rows = found.select(F.explode("secrets_found.votes").alias("votes")).groupBy("votes").count().collect()
-    accepted = [F.array(*map(F.lit, x)) for x in sorted(fit_votes({tuple(r["votes"]): r["count"] for r in rows}))]
-    if not accepted:
+    rows = found.select(F.explode("candidates_found").alias("x")).groupBy("x.kind", "x.votes").count().collect()
+    rules = {}
+    for kind, voters in VOTERS.items():
+        counts = {tuple(r["votes"]): r["count"] for r in rows if r["kind"] == kind}
+        if counts:
+            none = (0,) * (len(voters) + 1)
+            counts[none] = counts.get(none, 0) + ORDINARY_WORDS * sum(counts.values())
+        private = [F.array(*map(F.lit, x)) for x in sorted(fit_votes(counts))]
+        if private:
+            rules[kind] = F.array(*private)
+    if not rules:
         return F.col("base_found")
-    return F.array_sort(F.concat("base_found", F.filter("secrets_found", lambda x: F.array_contains(F.array(*accepted), x["votes"]))))
+    return F.array_sort(F.concat("base_found", F.filter("candidates_found", lambda x: reduce(
+        or_, ((x["kind"] == kind) & F.array_contains(private, x["votes"]) for kind, private in rules.items())))))
 
 
 def _listed(spans: str | Column) -> Column:
@@ -146,7 +223,7 @@ def find_private_data(docs: DataFrame) -> DataFrame:
     covers the exact kinds alone. Null and empty texts have no spans, other columns are
     ignored, and repeated rows are counted each.
     """
-    found = materialize(_with_candidates(docs.select("doc_id", "text")).select("doc_id", "base_found", "secrets_found"),
+    found = materialize(_with_candidates(docs.select("doc_id", "text")).select("doc_id", "base_found", "candidates_found"),
                         work_dir(docs.sparkSession, "spans"))
     counts = [F.expr(f"size(filter(base_found, x -> x.kind = '{k}'))").cast("long").alias(f"n_{k}") for k in EXACT_KINDS]
     return found.select("doc_id", *counts, F.sha2(_listed("base_found"), 256).alias("base_sha256"),

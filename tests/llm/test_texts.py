@@ -78,6 +78,22 @@ def test_private_data_in_made_up_text(spark):
     assert clean.text == "é😀 mail [EMAIL] ip 10.0.0.256 [IP] card [CARD] call [PHONE]" and clean.key == "clash"
 
 
+def test_private_data_without_exact_patterns(spark):
+    # Made-up credentials, names and addresses.
+    private = {
+        "password = {}": "hunter2", "password: {} ok": "S3cr3t!pass#word", "aws_secret_access_key = {}": "wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY",
+        "the token {} was used": "sk-live-4242-a1b2c3d4e5f6", '{{"api_key": "{}", "n": 1}}': "k#9", "we met {} there": "Maria van Dyke",
+        "ask Mr. {} about it": "Xu", "she lives at {}.": "12 Old Mill Road, Springfield, IL 62704", "er wohnt in der {}": "Lindenstraße 5a",
+        "il habite {}": "12 rue de la Paix"}
+    plain = ["password: required", "max_token = 512", "The token: a word", "Rose Garden and Victoria Station", "Chapter 12 The Road", "in 2024 Apache Spark"]
+    strong = ['token = "' + hashlib.sha1(str(k).encode()).hexdigest() + '"' for k in range(50)]
+    texts = [k.format(v) for k, v in private.items()] + plain + strong
+    rows = private_data.find_private_data(_docs(spark, texts)).orderBy("doc_id").collect()
+    found = [[texts[r.doc_id][int(a):int(b)] for _, a, b in (x.split(":") for x in r.spans.split(",") if x)] for r in rows]
+    assert found == [[v] for v in private.values()] + [[]] * len(plain) + [[t[9:-1]] for t in strong]
+    assert private_data.redact(_docs(spark, texts[:1])).first().text == "password = [PASSWORD]"
+
+
 def test_licenses_in_text(spark):
     texts = ["x\nLicensed under the Apache License, Version 2.0.\nmit-LICENSE", *ODD]
     rows = licenses.find_licenses(_docs(spark, texts)).orderBy("doc_id").collect()
