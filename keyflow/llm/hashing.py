@@ -46,13 +46,16 @@ def text_slices(column: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int
         row = last
 
 
-def word_hashes(column: pa.Array, word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word in order, and the number of words of each text (null: none)."""
+def word_hashes(column: pa.Array, word_bytes: np.ndarray, stem_bytes: int = 0) -> tuple[np.ndarray, ...]:
+    """The hash of every word in order, and the number of words of each text (null: none).
+
+    With ``stem_bytes`` the hashes of every word's first bytes, so many at most, come third.
+    """
     column = column.cast(pa.large_binary()).fill_null(b"")
     ends = np.cumsum(np.asarray(pc.binary_length(column), dtype=np.int64))
     data = np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint8)
     if not len(data):
-        return np.empty(0, np.uint64), np.zeros(len(column), np.int64)
+        return (np.empty(0, np.uint64), np.zeros(len(column), np.int64), *[np.empty(0, np.uint64)] * bool(stem_bytes))
     inside = word_bytes[data]
     breaks = np.zeros(len(data) + 1, dtype=bool)
     breaks[0] = True
@@ -66,9 +69,12 @@ def word_hashes(column: pa.Array, word_bytes: np.ndarray) -> tuple[np.ndarray, n
     backs = np.full(len(data), _BASE_INVERSE)
     backs[0] = 1
     np.multiply.accumulate(backs, out=backs)
-    hashes = mix((sums[stops] - sums[starts]) * backs[starts] + (stops - starts).astype(np.uint64))
+
+    def hashed(stops: np.ndarray) -> np.ndarray:
+        return mix((sums[stops] - sums[starts]) * backs[starts] + (stops - starts).astype(np.uint64))
+
     counts = np.diff(np.searchsorted(starts, ends), prepend=0)
-    return hashes, counts
+    return (hashed(stops), counts, *([hashed(np.minimum(stops, starts + stem_bytes))] if stem_bytes else []))
 
 
 def shingle_sets(column: pa.Array) -> list[np.ndarray]:
