@@ -82,6 +82,7 @@ def reading_text(city, temperature, timestamp):
 
 def window_report(reads: DataFrame, size: str = "60 seconds") -> DataFrame:
     """One report line per city and tumbling window: bounds, last millisecond, count, every reading."""
+    reads = reads.where(has_time("timestamp"))
     grouped = reads.groupBy("city", F.window(F.timestamp_millis(F.col("timestamp")), size).alias("w"))
     agg = grouped.agg(
         F.count(F.lit(1)).alias("n"),
@@ -102,6 +103,28 @@ def city_window_report(spark: SparkSession, feed_dir: str) -> DataFrame:
     return window_report(readings(spark, feed_dir))
 
 
+def temperature_profile(reads: DataFrame, accuracy: int = 1000) -> DataFrame:
+    """Number of readings and the temperatures at 5, 50 and 95 per cent, per city and UTC hour, day and week.
+
+    Every task sums up its readings in a quantile sketch, and only sketches are merged, so no period's
+    readings ever meet. A temperature's rank is off by ``1 / accuracy`` of the readings at most.
+    Readings that are not a number or lie outside the years 1970 to 9999 count nowhere.
+    """
+    valid = reads.where(F.col("timestamp").between(0, LAST_AUDITED_MS) & ~F.isnan("temperature"))
+    periods = F.explode(F.array(*(F.struct(F.lit(p).alias("period"), F.date_trunc(p, F.timestamp_millis("timestamp")).alias("period_start"))
+                                  for p in ("hour", "day", "week"))))
+    rows = valid.select("city", "temperature", periods.alias("p"))
+    found = rows.groupBy("city", "p.period", "p.period_start").agg(
+        F.count("*").alias("readings"), F.percentile_approx("temperature", [0.05, 0.5, 0.95], accuracy).alias("at"))
+    return found.select("city", "period", "period_start", "readings",
+                        *(F.col("at")[k].alias(name) for k, name in enumerate(("low", "median", "high"))))
+
+
+def climate_profile(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """How cold, typical and warm each city is per hour, day and week."""
+    return temperature_profile(readings(spark, feed_dir))
+
+
 def every_n_max(reads: DataFrame, n: int = 5) -> DataFrame:
     """Per city, consecutive groups of ``n`` readings in arrival order; full groups give their maximum.
 

@@ -18,6 +18,7 @@ from keyflow.functions.formatting import epoch_millis
 from keyflow.functions.telemetry_json import parse_telemetry_lines
 from keyflow.session import output_dir
 from keyflow.operators.alarms import Rule, detect
+from keyflow.operators.sequences import Step, match_sequences
 from keyflow.sinks.tables import append_once, read_table
 from keyflow.sources.tables import read_feed
 
@@ -183,6 +184,18 @@ def vehicle_trip_sessions(spark: SparkSession, feed_dir: str, gap_ms: int = MINU
                         F.col("session_end").alias("trip_end"), "messages")
 
 
+def breakdowns(telemetry: DataFrame, warnings: int = 2, within_ms: int = 5 * MINUTE_MS) -> DataFrame:
+    """Openings of a hood soon after engine warnings, per plate, with the first warning and their number."""
+    found = match_sequences(telemetry, [Step(F.col("engine_warning"), warnings), Step(F.col("hood_open"))], within_ms)
+    return found.select("plate", F.col("match_no").alias("breakdown_no"), F.col("started_at").alias("first_warning_at"),
+                        F.col("ended_at").alias("hood_at"), F.col("counts")[0].alias("warnings"))
+
+
+def roadside_breakdowns(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Likely roadside breakdowns on the feed in which one plate sends a third of all messages."""
+    return breakdowns(parse_telemetry(read_feed(spark, feed_dir, "busy_plate_feed")).where("parse_ok"))
+
+
 def fleet_health_report(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Per plate: messages, trips, last message, new and earlier alarms, and the most frequent alarm.
 

@@ -16,6 +16,7 @@ from keyflow.functions.text import content_lines, line_tokens
 from keyflow.operators.running import keyed_running
 from keyflow.session import materialize, output_dir
 from keyflow.sinks.text import write_lines
+from keyflow.sources.folders import numbered_lines
 from keyflow.sources.tables import read_feed
 
 
@@ -121,6 +122,17 @@ def color_word_expand(spark: SparkSession, feed_dir: str) -> DataFrame:
     return expand_colors(tokens(spark, feed_dir))
 
 
+def word_index(lines: DataFrame) -> DataFrame:
+    """``word, line_no, hits`` for every token of numbered ``lines``, without empty ones."""
+    found = lines.select("line_no", F.explode(line_tokens(F.col("line"))).alias("word")).where("word != ''")
+    return found.groupBy("word", "line_no").agg(F.count("*").alias("hits"))
+
+
+def index_archive(spark: SparkSession, path: str) -> DataFrame:
+    """On which lines of one text file, however large, each word stands, and how often."""
+    return word_index(numbered_lines(spark, path))
+
+
 def tokenize(spark: SparkSession, feed_dir: str) -> DataFrame:
     return tokens(spark, feed_dir)
 

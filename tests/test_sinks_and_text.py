@@ -1,11 +1,17 @@
+import datetime as dt
+import math
 import os
 import tempfile
+from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from keyflow import schemas
 from keyflow.functions.text import content_lines, line_tokens
+from keyflow.plans import temperature
 from keyflow.sinks.tables import append_once, read_table
+from tests.conftest import data_dir
 
 
 def test_append_once_never_writes_a_commit_twice(spark):
@@ -36,3 +42,21 @@ def test_half_written_attempt_is_not_read(spark, tmp_path):
     rows.write.parquet(f"{table}/commit=7/try=lost")  # a crash came before this attempt was published
     assert append_once(rows, table, "7")
     assert read_table(spark, table, rows.schema).count() == 2
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_temperature_profile_is_within_its_error(spark, folder):
+    groups = defaultdict(list)
+    for r in temperature.readings(spark, data_dir(folder)).collect():
+        if 0 <= r.timestamp <= temperature.LAST_AUDITED_MS and not math.isnan(r.temperature):
+            at = dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=r.timestamp)
+            day = at.replace(hour=0, minute=0, second=0, microsecond=0)
+            for period, start in (("hour", day.replace(hour=at.hour)), ("day", day), ("week", day - dt.timedelta(days=day.weekday()))):
+                groups[r.city, period, start].append(r.temperature)
+    rows = temperature.climate_profile(spark, data_dir(folder)).collect()
+    assert {(r.city, r.period, r.period_start): r.readings for r in rows} == {k: len(v) for k, v in groups.items()}
+    for r in rows:
+        values = groups[r.city, r.period, r.period_start]
+        for p, value in ((0.05, r.low), (0.5, r.median), (0.95, r.high)):
+            assert value in values and sum(v < value for v in values) <= (p + 0.01) * len(values)
+            assert sum(v <= value for v in values) >= (p - 0.01) * len(values)
