@@ -10,10 +10,12 @@ stopped.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,6 +25,9 @@ from keyflow.streaming.clock import stamp
 from keyflow.streaming.keyed_state import keyed_fold
 from keyflow.streaming.sinks import start_table_sink
 
+#: What names the occurrences of one word that are numbered together, and the lines of a file that make a part.
+PART, PART_LINES = ["word", "m", "file_name", "part"], 10_000
+
 
 def readings_window_max(feed_stream: DataFrame, size: str, slide: str | None, delay: str) -> DataFrame:
     """Per-city window maxima over a stream of raw temperature lines, emitted when windows close."""
@@ -126,26 +131,44 @@ def start_pair_count_sliding_sum(feed_stream: DataFrame, table: str, checkpoint_
     return start_table_sink(count_sliding_sum_stream(parse_pairs(feed_stream).rows), table, checkpoint_dir, trigger)
 
 
+def _part_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        counts = pa.table(batch).group_by(PART).aggregate([([], "count_all")])
+        yield from counts.rename_columns([*PART, "n"]).to_batches()
+
+
 def running_word_count_stream(files_stream: DataFrame) -> DataFrame:
-    """Every token occurrence with its word's total so far; totals live in per-word state."""
+    """Every token occurrence, and for each word and part of a file the word's total before that part.
+
+    Only one number per word and part goes through the word's state, so the occurrences of a very common
+    word are never gathered. :func:`count_occurrences` puts both kinds of rows of a micro-batch together.
+    """
     toks = words.line_token_rows(words.file_lines(files_stream, keep=("modified_at",)), keep=("modified_at",))
-    rows = toks.select("token", F.unix_micros("modified_at").alias("m"), "file_name", "line_no", "position")
+    rows = toks.select(F.col("token").alias("word"), F.unix_micros("modified_at").alias("m"), "file_name",
+                       F.floor(F.col("line_no") / PART_LINES).cast("long").alias("part"), "line_no", "position")
+    counts = rows.select(*PART).mapInArrow(_part_counts, "word string, m long, file_name string, part long, n long")
+
+    def step(state, found: pd.DataFrame, key):
+        total = 0 if state is None else state[0]
+        parts = found.groupby(PART[1:], sort=True, as_index=False)["n"].sum()
+        upto = total + parts["n"].cumsum()
+        return (int(upto.iloc[-1]),), parts.assign(word=key[0], before=upto - parts["n"])[[*PART, "before"]]
+
+    before = keyed_fold(counts, ["word"], [], "total bigint", step, "word string, m long, file_name string, part long, before long")
+    return rows.unionByName(before, allowMissingColumns=True)
 
-    def step(state, batch: pd.DataFrame, key):
-        base = 0 if state is None else state[0]
-        counts = base + np.arange(1, len(batch) + 1, dtype=np.int64)
-        out = pd.DataFrame({"file_name": batch["file_name"], "line_no": batch["line_no"].astype(np.int32),
-                            "position": batch["position"].astype(np.int32), "word": key[0], "count": counts})
-        return (int(counts[-1]) if len(counts) else base,), out
 
-    return keyed_fold(rows, ["token"], ["m", "file_name", "line_no", "position"], "total bigint", step,
-                      "file_name string, line_no int, position int, word string, count bigint")
+def count_occurrences(batch: DataFrame) -> DataFrame:
+    """Number the occurrences of each word and part of a file, starting from the total before it."""
+    part = Window.partitionBy(*PART).orderBy(F.asc_nulls_first("line_no"), "position")
+    count = F.first("before").over(part) + F.row_number().over(part) - 1
+    return batch.withColumn("count", count).where("line_no IS NOT NULL").select("file_name", "line_no", "position", "word", "count")
 
 
 def start_word_count(files_stream: DataFrame, table: str, checkpoint_dir: str,
                      trigger: dict | None = None) -> StreamingQuery:
     """Running word counts over files as they appear; looks for new files every 10 seconds by default."""
-    return start_table_sink(running_word_count_stream(files_stream), table, checkpoint_dir, trigger)
+    return start_table_sink(running_word_count_stream(files_stream), table, checkpoint_dir, trigger, count_occurrences)
 
 
 def start_person_files(files_stream: DataFrame, table: str, rejects_table: str, checkpoint_dir: str,
