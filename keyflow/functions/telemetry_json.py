@@ -13,7 +13,8 @@ are all known telemetry keys and whose values have accepted JSON types:
 Anything else is unreadable and becomes the placeholder row: plate ``unknown``,
 flags false, numbers 0, ``parse_ok`` false.
 
-The line is parsed once into a struct of ``variant`` values, which keeps each
+Nearly all lines have one usual form, and their values are cut out of the text. Any
+other line is parsed once into a struct of ``variant`` values, which keeps each
 value's JSON type; ``schema_of_variant`` then selects the conversion.
 """
 
@@ -29,6 +30,10 @@ FLAG_FIELDS = [("engineWarning", "engine_warning"), ("airbagWarning", "airbag_wa
 NUMBER_FIELDS = [("speed", "speed"), ("engineTemperature", "engine_temperature"), ("fuelLevel", "fuel_level")]
 KNOWN_KEYS = ["plate"] + [k for k, _ in FLAG_FIELDS] + [k for k, _ in NUMBER_FIELDS]
 
+#: A line as gateways usually write it: all keys in order, true or false, whole numbers, and no comma in the plate.
+USUAL_LINE = (r'^\{"plate": "[^"\\,\x00-\x1F]*", ' + ", ".join(
+    [f'"{k}": (true|false)' for k, _ in FLAG_FIELDS] + [f'"{k}": -?(0|[1-9][0-9]{{0,8}})' for k, _ in NUMBER_FIELDS]) + r"\}\z")
+
 _VARIANT_STRUCT = "struct<" + ", ".join(f"{k}: variant" for k in KNOWN_KEYS) + ">"
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
 _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
@@ -46,8 +51,11 @@ def _number(v: Column, kind: Column) -> Column:
     )
 
 
-def _flag(v: Column, kind: Column) -> Column:
-    """A flag field held in a variant; null when the value is not acceptable."""
+def _flag(v: Column, kind: Column, line: Column, key: str) -> Column:
+    """A flag field held in a variant; null when the value is not acceptable.
+
+    A variant keeps an integer of more than 38 digits as a double, so its text decides.
+    """
     as_text = F.try_variant_get(v, "$", "string")
     return (
         F.when(v.isNull(), F.lit(False))
@@ -55,37 +63,47 @@ def _flag(v: Column, kind: Column) -> Column:
         .when(kind == "STRING", F.when(as_text == "true", F.lit(True)).when(as_text == "false", F.lit(False)))
         .when(kind.isin(_INTEGER_TYPES) | kind.rlike(r"^DECIMAL\(\d+, ?0\)\z"),
               F.try_variant_get(v, "$", "decimal(38,0)") != 0)
+        .when((kind == "DOUBLE") & line.rlike(rf'"{key}"\s*:\s*-?[1-9][0-9]{{38,}}\s*[,}}]'), F.lit(True))
     )
 
 
+def unusual_lines(df: DataFrame, line_col: str) -> DataFrame:
+    """Rows whose line is not of the usual form; all unreadable lines are among them."""
+    return df.where(~F.coalesce(F.col(line_col).rlike(USUAL_LINE), F.lit(False)))
+
+
 def parse_telemetry_lines(df: DataFrame, line_col: str, keep: list[str]) -> DataFrame:
     """``keep`` columns, then plate, the three flags, the three numbers and ``parse_ok``.
 
     Planned as successive projections (parse once, type once, convert once,
     then choose) so that no step's expression is evaluated more than once per row.
     """
-    line = F.col(line_col)
-    parsed = df.select(*keep, F.from_json(line, _VARIANT_STRUCT, _JSON_OPTIONS).alias("_j"),
-                       F.json_object_keys(line).alias("_keys"))
+    fields = FLAG_FIELDS + NUMBER_FIELDS
+    cut = df.select(*keep, F.col(line_col).alias("_line"), F.when(F.col(line_col).rlike(USUAL_LINE), F.split(line_col, ", ")).alias("_parts"))
+    odd = cut.select(*keep, "_parts", F.when(F.col("_parts").isNull(), F.col("_line")).alias("_odd"))
+    parsed = odd.select(*keep, "_parts", "_odd", F.from_json("_odd", _VARIANT_STRUCT, _JSON_OPTIONS).alias("_j"),
+                        F.json_object_keys("_odd").alias("_keys"))
     typed = parsed.select(
-        *keep, "_j",
+        *keep, "_parts", "_odd", "_j",
         F.coalesce(F.col("_keys").isNotNull() & F.forall("_keys", lambda k: k.isin(KNOWN_KEYS)),
                    F.lit(False)).alias("_keys_ok"),
         *[F.schema_of_variant(F.col("_j")[k]).alias(f"_k_{k}") for k in KNOWN_KEYS])
     converted = typed.select(
-        *keep, "_keys_ok",
+        *keep, "_parts", "_keys_ok",
         F.when(F.col("_k_plate") == "STRING", F.try_variant_get(F.col("_j")["plate"], "$", "string")).alias("_plate"),
-        *[_flag(F.col("_j")[k], F.col(f"_k_{k}")).alias(f"_v_{name}") for k, name in FLAG_FIELDS],
+        *[_flag(F.col("_j")[k], F.col(f"_k_{k}"), F.col("_odd"), k).alias(f"_v_{name}") for k, name in FLAG_FIELDS],
         *[_number(F.col("_j")[k], F.col(f"_k_{k}")).alias(f"_v_{name}") for k, name in NUMBER_FIELDS])
-    fields = [name for _, name in FLAG_FIELDS + NUMBER_FIELDS]
     ok = F.col("_keys_ok") & F.col("_plate").isNotNull()
-    for name in fields:
+    for _, name in fields:
         ok = ok & F.col(f"_v_{name}").isNotNull()
-    checked = converted.select(*keep, "_plate", *[f"_v_{n}" for n in fields], F.coalesce(ok, F.lit(False)).alias("_ok"))
-    flag_names = {name for _, name in FLAG_FIELDS}
-    out = [F.when(F.col("_ok"), F.col("_plate")).otherwise(F.lit(PLACEHOLDER_PLATE)).alias("plate")]
-    for name in fields:
-        default = F.lit(False) if name in flag_names else F.lit(0)
-        out.append(F.when(F.col("_ok"), F.col(f"_v_{name}")).otherwise(default).alias(name))
+    checked = converted.select(*keep, "_parts", "_plate", *[f"_v_{n}" for _, n in fields], F.coalesce(ok, F.lit(False)).alias("_ok"))
+    usual, part = F.col("_parts").isNotNull(), F.col("_parts")
+    first = part[0].substr(F.lit(len('{"plate": "') + 1), F.length(part[0]) - len('{"plate": ""'))
+    out = [F.when(usual, first).when(F.col("_ok"), F.col("_plate")).otherwise(F.lit(PLACEHOLDER_PLATE)).alias("plate")]
+    for at, (key, name) in enumerate(fields, 1):
+        text = F.substring(part[at], len(f'"{key}": ') + 1, 11)
+        value = text == "true" if at <= len(FLAG_FIELDS) else F.rtrim(text, F.lit("}")).cast("int")
+        default = F.lit(False) if at <= len(FLAG_FIELDS) else F.lit(0)
+        out.append(F.when(usual, value).when(F.col("_ok"), F.col(f"_v_{name}")).otherwise(default).alias(name))
     # Filters on the fields can't move below a generator, so each line is parsed once.
-    return checked.select(*keep, F.inline(F.array(F.struct(*out, F.col("_ok").alias("parse_ok")))))
+    return checked.select(*keep, F.inline(F.array(F.struct(*out, (usual | F.col("_ok")).alias("parse_ok")))))

@@ -12,7 +12,7 @@ The cooldown is a sequential fold: whether a candidate fires depends on the
 last one that fired. So that no task takes a busy key's whole history, a key is
 cut into segments of ``SEGMENT_MS`` and folded in three steps:
 
-1. each segment, one group of its own, lists its candidates and sums up what it
+1. each segment lists its candidates and sums up what it
    does: for every clock from which a rule may fire again, which candidate fires last;
 2. per key and rule, those short summaries are walked in order of time, which
    gives the state that each segment starts from;
@@ -25,6 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -34,6 +35,10 @@ from pyspark.sql import functions as F
 
 ALARM_SCHEMA = "plate string, alarm_type string, timestamp bigint"
 
+_LONGS = pa.list_(pa.int64())
+_SUMMARY = pa.schema([("k", pa.string()), ("segment", pa.int64()), ("rule", pa.int32()), ("entry", pa.int32()), ("leaves", pa.int32()),
+                      ("times", _LONGS), ("until", _LONGS), ("exits", _LONGS)])
+
 #: Length of the segments that a key's history is cut into.
 SEGMENT_MS = 900_000
 
@@ -118,18 +123,36 @@ def _last_fired(times: np.ndarray, cooldown: int) -> np.ndarray:
     return times[follower]
 
 
-def _sum_up_segment(table: pa.Table, specs: Sequence[tuple[str, int, int]]) -> pa.Table:
+def _sum_up_segments(batches: Iterator[pa.RecordBatch], specs: Sequence[tuple[str, int, int]]) -> Iterator[pa.RecordBatch]:
+    """``_sum_up_segment`` for each segment in rows sorted by key and time; only an unfinished one is held back."""
+    held = None
+    for batch in chain(batches, [None]):
+        tables = [x for x in (held, batch and pa.table(batch)) if x]
+        if not tables:
+            continue
+        rows = pa.concat_tables(tables).combine_chunks()
+        keys, columns = rows["k"].combine_chunks(), [rows[c].to_numpy() for c in ("segment", "u", "mask")]
+        codes = keys.chunk(0) if isinstance(keys, pa.ChunkedArray) else keys
+        codes = codes.dictionary_encode(null_encoding="encode").indices.to_numpy()
+        new = (codes[1:] != codes[:-1]) | (columns[0][1:] != columns[0][:-1])
+        bounds = [0, *(np.flatnonzero(new) + 1).tolist(), *([len(rows)] if batch is None else [])]
+        found = [row for low, high in zip(bounds, bounds[1:])
+                 for row in _sum_up_segment(keys[low].as_py(), *(c[low:high] for c in columns), specs)]
+        held = rows.slice(bounds[-1]) if batch is not None else None
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), _SUMMARY.types)], schema=_SUMMARY)
+
+
+def _sum_up_segment(key: str, segment: np.ndarray, clock: np.ndarray, mask: np.ndarray,
+                    specs: Sequence[tuple[str, int, int]]) -> list[tuple]:
     """Candidates and summary of one key's segment, per rule and run counter on entry.
 
     A rule that may fire from clock ``c`` on fires last at ``exits[i]``, where ``until[i]``
     is the first of ``until`` not below ``c``; beyond them it does not fire.
     """
-    key, segment = table["k"][0].as_py(), table["segment"][0].as_py()
-    clock, tie = table["u"].to_numpy(), table["o"].to_numpy()
-    order = np.lexsort((tie, clock))
-    clock = clock[order] // 1000
+    segment, clock = int(segment[0]), clock // 1000
     rows = []
-    for r, cond in enumerate(mask_bits(table["mask"].to_numpy()[order], len(specs))):
+    for r, cond in enumerate(mask_bits(mask, len(specs))):
         _, cooldown, nth = specs[r]
         for entry in range(nth or 1):
             candidate, leaves = _streak_candidates(cond, entry, nth) if nth else (cond, 0)
@@ -140,31 +163,29 @@ def _sum_up_segment(table: pa.Table, specs: Sequence[tuple[str, int, int]]) -> p
             reach = np.searchsorted(times, segment * SEGMENT_MS + cooldown) + 1
             until, exits = times[:reach], _last_fired(times, cooldown)[:reach]
             ends = np.append(exits[1:] != exits[:-1], True)[:len(exits)]
-            rows.append((r, entry, leaves, times, until[ends], exits[ends]))
-    columns = list(zip(*rows)) or [()] * 6
-    longs = pa.list_(pa.int64())
-    kinds = [pa.int32()] * 3 + [longs] * 3
-    return pa.table([pa.array([key] * len(rows), pa.string()), pa.array([segment] * len(rows), pa.int64()),
-                     *(pa.array(c, t) for c, t in zip(columns, kinds))],
-                    ["k", "segment", "rule", "entry", "leaves", "times", "until", "exits"])
-
-
-def _enter_segments(table: pa.Table, specs: Sequence[tuple[str, int, int]]) -> pa.Table:
-    """The run counter and last fired clock with which one key and rule enters each segment."""
-    cooldown = specs[table["rule"][0].as_py()][1]
-    table = table.sort_by("segment")
-    found, counter, last, done = [], 0, None, None
-    for at, (segment, entry, leaves) in enumerate(zip(*(table[c].to_pylist() for c in ("segment", "entry", "leaves")))):
-        if segment == done or entry != counter:
-            continue
-        found.append((at, last))
-        until = table["until"][at].values.to_numpy()
-        i = 0 if last is None else int(np.searchsorted(until, last + cooldown))
-        if i < len(until):
-            last = table["exits"][at].values[i].as_py()
-        counter, done = leaves, segment
-    rows = table.select(["k", "segment", "rule", "entry"]).take([at for at, _ in found])
-    return rows.append_column("last", pa.array([last for _, last in found], pa.int64()))
+            rows.append((key, segment, r, entry, leaves, times, until[ends], exits[ends]))
+    return rows
+
+
+def _enter_segments(batches: Iterator[pa.RecordBatch], specs: Sequence[tuple[str, int, int]]) -> Iterator[pa.RecordBatch]:
+    """The run counter and last fired clock with which a key and rule enters each segment; rows come in that order."""
+    group, counter, last, done = None, 0, None, None
+    for batch in batches:
+        found = []
+        names = [batch[c].to_pylist() for c in ("k", "rule", "segment", "entry", "leaves")]
+        for at, (k, rule, segment, entry, leaves) in enumerate(zip(*names)):
+            if group != (k, rule):
+                group, counter, last, done = (k, rule), 0, None, None
+            if segment == done or entry != counter:
+                continue
+            found.append((at, last))
+            until = batch["until"][at].values.to_numpy()
+            i = 0 if last is None else int(np.searchsorted(until, last + specs[rule][1]))
+            if i < len(until):
+                last = batch["exits"][at].values[i].as_py()
+            counter, done = leaves, segment
+        rows = batch.select(["k", "segment", "rule", "entry"]).take(pa.array([at for at, _ in found], pa.int64()))
+        yield pa.RecordBatch.from_arrays([*rows.columns, pa.array([last for _, last in found], pa.int64())], [*rows.schema.names, "last"])
 
 
 def _fire(batches: Iterator[pd.DataFrame], specs: Sequence[tuple[str, int, int]]) -> Iterator[pd.DataFrame]:
@@ -205,13 +226,15 @@ def detect(df: DataFrame, rules: Sequence[Rule], key: str = "plate", clock: str
         narrow = narrow.where(F.col("mask") != 0)
     specs = rule_specs(rules)
     segment = F.floor(F.col("u") / F.lit(1000 * SEGMENT_MS)).alias("segment")
-    segments = (narrow.where("u IS NOT NULL").select("*", segment).groupBy("k", "segment")
-                .applyInArrow(lambda table: _sum_up_segment(table, specs),
-                              "k string, segment long, rule int, entry int, leaves int, "
-                              "times array<long>, until array<long>, exits array<long>"))
-    entries = (segments.drop("times").groupBy("k", "rule")
-               .applyInArrow(lambda table: _enter_segments(table, specs),
-                             "k string, segment long, rule int, entry int, last long"))
+    # A fixed number of partitions: the folding takes far longer than the size of its rows suggests.
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    segments = (narrow.where("u IS NOT NULL").select("*", segment).repartition(tasks, "k", "segment")
+                .sortWithinPartitions("k", "segment", "u", "o")
+                .mapInArrow(lambda batches: _sum_up_segments(batches, specs),
+                            "k string, segment long, rule int, entry int, leaves int, "
+                            "times array<long>, until array<long>, exits array<long>"))
+    entries = (segments.drop("times").repartition("k", "rule").sortWithinPartitions("k", "rule", "segment", "entry")
+               .mapInArrow(lambda batches: _enter_segments(batches, specs), "k string, segment long, rule int, entry int, last long"))
     s, e = segments.where(F.size("times") > 0).alias("s"), entries.alias("e")
     same = [F.col(f"s.{c}").eqNullSafe(F.col(f"e.{c}")) for c in ("k", "segment", "rule", "entry")]
     return s.join(e, same).select("s.k", "s.rule", "times", "last").mapInPandas(lambda it: _fire(it, specs), ALARM_SCHEMA)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from keyflow import schemas
 from keyflow.functions.formatting import epoch_millis
-from keyflow.functions.telemetry_json import parse_telemetry_lines
+from keyflow.functions.telemetry_json import parse_telemetry_lines, unusual_lines
 from keyflow.session import output_dir
 from keyflow.operators.alarms import Rule, detect
 from keyflow.operators.sequences import Step, match_sequences
@@ -73,7 +73,7 @@ def telemetry_parse(spark: SparkSession, feed_dir: str, log_dir: str | None = No
     Without ``log_dir`` the log goes to a fresh folder under the checkpoint root.
     """
     feed = read_feed(spark, feed_dir, table)
-    log_unreadable(parse_telemetry(feed, keep_line=True), output_dir(spark, "telemetry-unreadable", log_dir))
+    log_unreadable(parse_telemetry(unusual_lines(feed, "line"), keep_line=True), output_dir(spark, "telemetry-unreadable", log_dir))
     return parse_telemetry(feed)
 
 

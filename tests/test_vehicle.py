@@ -27,6 +27,10 @@ ODD_LINES = [
     '{"plate": "A1", "speed": "12.5"}', '{"plate": "A1", "hoodOpen": "yes"}', '{"plate": "A1", "hoodOpen": 1.5}',
     '{"plate": "A1", "speed": 99999999999}', '{"plate": "A1", "speed": NaN}', '{"plate": "A1", "engineWarn',
     '{"plate": "", "speed": 3}', '{"plate": "A1"} {"plate": "B2"}', '{"plate": "A1", "speed": null}',
+    '{"plate": "A1", "hoodOpen": 1234567890123456789012345678901234567890}', '{"plate": "A1", "hoodOpen": 1e40}',
+    '{"plate": "A,1", "engineWarning": true, "airbagWarning": false, "hoodOpen": true, "speed": -1, "engineTemperature": 0, "fuelLevel": 7}',
+    '{"plate": "é", "engineWarning": false, "airbagWarning": true, "hoodOpen": true, "speed": 999999999, "engineTemperature": -12, "fuelLevel": 0}',
+    '{"plate": "A1", "engineWarning": false, "airbagWarning": true, "hoodOpen": true, "speed": 3999999999, "engineTemperature": 1, "fuelLevel": 0}',
     '{"plate": "A1", "hoodOpen": 12345678901234567890}', '{"plate": 12}', '{"plate": "A1", "hoodOpen": "True"}',
 ]
 
