@@ -17,6 +17,7 @@ from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,6 +108,12 @@ class Encoder:
         return np.frombuffer(b"".join([known(piece) or self._learn(piece) for piece in self.split(text)]), np.int32)
 
 
+@lru_cache(maxsize=2)
+def _encoder(rank_lines: bytes, pattern: str) -> Encoder:
+    """One encoder for all tasks that a Python worker runs, so that they share what it remembers."""
+    return Encoder(rank_lines, pattern)
+
+
 def _text_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[str | None]]]:
     """Keys and texts in pieces of about ``BATCH_CHARS`` characters."""
     for batch in batches:
@@ -127,7 +134,7 @@ def encode_texts(docs: DataFrame, rank_lines: bytes, pattern: str = SPLIT_PATTER
     shared = docs.sparkSession.sparkContext.broadcast(rank_lines)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shared.value, pattern)
+        encoder = _encoder(shared.value, pattern)
         for keys, texts in _text_batches(batches):
             yield pa.RecordBatch.from_arrays([keys, _int_lists([encoder.encode(t or "") for t in texts])], ["doc_id", "ids"])
 
@@ -139,12 +146,18 @@ def decode_ids(encoded: DataFrame, rank_lines: bytes) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(rank_lines)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = {rank: token for token, rank in read_ranks(shared.value).items()}.__getitem__
+        ranks = read_ranks(shared.value)
+        tokens = [None] * (max(ranks.values(), default=-1) + 1)
+        for token, rank in ranks.items():
+            tokens[rank] = token
+        tokens = pa.array(tokens, pa.binary())
         for batch in batches:
             for low in range(0, len(batch), 256):
                 part = batch.slice(low, 256)
-                rows = [b"".join(map(tokens, ids.values.to_numpy().tolist())) if ids.is_valid else b"" for ids in part.column(1)]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(rows, pa.binary())], ["doc_id", "ids", "decoded"])
+                ids = part.column(1).fill_null([])
+                sizes = np.asarray(pc.list_value_length(ids), dtype=np.int32)
+                parts = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]).astype(np.int32)), tokens.take(ids.flatten()))
+                yield pa.RecordBatch.from_arrays([*part.columns, pc.binary_join(parts, b"")], ["doc_id", "ids", "decoded"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, decoded binary")
 
