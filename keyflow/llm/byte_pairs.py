@@ -27,7 +27,7 @@ from keyflow.llm.hashing import text_slices
 #: The split pattern of the vocabulary's own tokenizer; each match is encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pre-tokens whose ids a task remembers; longer ones are always merged anew.
-CACHED, CACHED_CHARS = 1_000_000, 40
+CACHED, CACHED_CHARS = 500_000, 40
 #: Characters of text whose ids leave a task in one batch.
 BATCH_CHARS = 1 << 20
 
