@@ -18,7 +18,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.llm.components import as_edges, block_components, connected_components
@@ -228,6 +228,19 @@ def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
             .where(100 * shared >= 75 * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b"))
 
 
+def _with_near_sketches(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The pairs ``(a, b)`` whose sketches differ in ``SKETCH_DISTANCE`` values at most; sketches are far smaller than texts."""
+    left, right = (sketches.select(F.col("node").alias(end), F.col("sketch").alias(f"sketch_{end}")) for end in ("a", "b"))
+
+    def differing(x: Column, y: Column) -> Column:
+        bits = x.bitwiseXOR(y)
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 2))
+        return F.bit_count(bits.bitwiseOR(F.shiftrightunsigned(bits, 1)).bitwiseAND(F.lit(0x1111111111111111)))
+
+    apart = F.aggregate(F.zip_with("sketch_a", "sketch_b", differing), F.lit(0), lambda total, n: total + n)
+    return pairs.join(left, "a").join(right, "b").where(apart <= SKETCH_DISTANCE).select("a", "b")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """One row per document: ``doc_id, n_shingles, component_id, kept``.
 
@@ -256,7 +269,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     stars = (members.select(F.col("node").alias("b"), F.explode(F.array("low", "high")).alias("a")).where("a != b")
              .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    parts = connected_components(confirmed(stars, docs))
+    parts = connected_components(confirmed(_with_near_sketches(stars, sketches), docs))
     nearest = _bucket_pairs(members, parts, sketches, NEAREST)
     parts = connected_components(as_edges(parts).union(confirmed(nearest, docs)))
     candidates = _bucket_pairs(members, parts, sketches, 0)

@@ -56,6 +56,18 @@ def test_remaining_links_reach_the_smallest_document(spark):
     assert {(r.a, r.b) for r in found} == {(0, 7)}
 
 
+def test_pairs_with_distant_sketches_are_dropped(spark):
+    sketches = {0: [-1, 0], 1: [-1, 0], 2: [~0x1, 0], 3: [0x0123456789ABCDEF, -1], 4: [-(1 << 63), 1 << 60]}
+    rows = spark.createDataFrame([(k, v * 4) for k, v in sketches.items()], "node long, sketch array<long>")
+    pairs = list(itertools.combinations(range(5), 2))
+
+    def apart(a, b):
+        return sum(f"{x & (1 << 64) - 1:016x}"[k] != f"{y & (1 << 64) - 1:016x}"[k] for x, y in zip(sketches[a] * 4, sketches[b] * 4) for k in range(16))
+
+    found = near_dedup._with_near_sketches(spark.createDataFrame(pairs, "a long, b long"), rows).collect()
+    assert {tuple(r) for r in found} == {p for p in pairs if apart(*p) <= near_dedup.SKETCH_DISTANCE}
+
+
 def test_tokens_match_reference_library_and_decode(spark):
     ranks = byte_pairs.default_ranks()
     own = tiktoken.Encoding("own", pat_str=byte_pairs.SPLIT_PATTERN, mergeable_ranks=byte_pairs.read_ranks(ranks), special_tokens={})
