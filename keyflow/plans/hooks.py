@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from keyflow.functions.formatting import has_time
 from keyflow.operators import udfs
 from keyflow.plans import numbers, pairs, temperature, vehicle, words
 from keyflow.session import output_dir
@@ -90,7 +91,7 @@ def start_top_speeds(feed_stream: DataFrame, table: str, checkpoint_dir: str,
 
 def udf_window(spark: SparkSession, feed_dir: str) -> DataFrame:
     """User function over each city's one-minute window: median temperature and reading count."""
-    reads = temperature.readings(spark, feed_dir).select("city", "temperature", "timestamp")
+    reads = temperature.readings(spark, feed_dir).where(has_time("timestamp")).select("city", "temperature", "timestamp")
 
     def summarize(key, start, end, rows: dict):
         temps = rows["temperature"]

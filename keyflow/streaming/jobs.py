@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from keyflow.functions.formatting import has_time
 from keyflow.plans import access, persons, temperature, words
 from keyflow.sinks.tables import append_once
 from keyflow.streaming.clock import stamp
@@ -31,7 +32,7 @@ PART, PART_LINES = ["word", "m", "file_name", "part"], 10_000
 
 def readings_window_max(feed_stream: DataFrame, size: str, slide: str | None, delay: str) -> DataFrame:
     """Per-city window maxima over a stream of raw temperature lines, emitted when windows close."""
-    reads = temperature.parse_readings(feed_stream).rows
+    reads = temperature.parse_readings(feed_stream).rows.where(has_time("timestamp"))
     timed = stamp(reads, F.timestamp_millis("timestamp"), delay)
     win = F.window("ts", size, slide) if slide else F.window("ts", size)
     grouped = timed.groupBy("city", win.alias("w"))
@@ -48,7 +49,7 @@ def start_city_window_max(feed_stream: DataFrame, table: str, checkpoint_dir: st
 
 def access_sessions(feed_stream: DataFrame, gap: str = "60 seconds", delay: str = "7 days") -> DataFrame:
     """Visits per session over a stream of raw access lines, each session emitted once it has closed."""
-    visits = access.parse_access_log(feed_stream).rows
+    visits = access.parse_access_log(feed_stream).rows.where(has_time("timestamp"))
     timed = stamp(visits, F.timestamp_millis("timestamp"), delay)
     grouped = timed.groupBy("session_id", F.session_window("ts", gap).alias("s"))
     return grouped.agg(F.count(F.lit(1)).alias("visits")).select(
