@@ -54,18 +54,19 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, power:
     """``docs`` with each row repeated to its source's target, shuffled over all partitions, plus ``copy`` from 0.
 
     Rows with equal ``doc_id`` and text get equal draws. Null texts count as empty and stay
-    in the mix; an empty table gives an empty result.
+    in the mix; an empty table gives an empty result. A column ``copy`` of ``docs`` is replaced.
     """
     # As a written table its size is known before the join, so Spark need not shuffle texts by source.
     sums = materialize(repetition_rates(docs, weights, power).select(
         F.col("source").alias("mixed_source"), F.when(F.col("rate") > 0, _cumulative(F.col("rate"))).alias("mixed_sums")),
         work_dir(docs.sparkSession, "rates"))
-    drawn = docs.join(sums, docs["source"].eqNullSafe(F.col("mixed_source")))
-    count = F.size(F.filter("mixed_sums", lambda p: p <= uniform(F.lit(seed), docs["doc_id"], docs["text"])))
-    order = F.xxhash64(F.lit(seed + 1), docs["doc_id"], "copy")
-    return (drawn.withColumn("copies", F.when(F.col("mixed_sums").isNull(), 0).otherwise(count)).where("copies > 0")
-            .select(*(docs[c] for c in docs.columns), F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"))
-            .withColumn("mixed_order", order).repartition("mixed_order").sortWithinPartitions("mixed_order").drop("mixed_order"))
+    drawn = docs.select(F.struct("*").alias("row")).join(sums, F.col("row.source").eqNullSafe(F.col("mixed_source")))
+    count = F.size(F.filter("mixed_sums", lambda p: p <= uniform(F.lit(seed), "row.doc_id", "row.text")))
+    order = F.xxhash64(F.lit(seed + 1), "row.doc_id", "copy")
+    return (drawn.select("row", F.when(F.col("mixed_sums").isNull(), 0).otherwise(count).alias("copies")).where("copies > 0")
+            .select("row", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"))
+            .withColumn("place", order).repartition("place").sortWithinPartitions("place")
+            .select(*(F.col("row")[c].alias(c) for c in docs.columns if c != "copy"), "copy"))
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,7 +49,7 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
     "secret": rf"(?<![A-Za-z0-9_/+-]){_KEY}",
     "password": rf"(?<=[=:][\s\"']{{0,4}})(?![\s\"'=:])(?<={_CREDENTIAL}[\"']?\s{{0,3}}[=:]{{1,2}}\s{{0,3}}[\"']?)"
-                r"(?:(?<=\")[^\"\n]{1,200}+(?=\")|(?<=')[^'\n]{1,200}+(?=')|\S+?(?=[.,;]?(?:\s|\z)))",
+                r"(?:(?<=\")[^\"\n]++(?=\")|(?<=')[^'\n]++(?=')|\S+?(?=[.,;]?(?:\s|\z)))",
     "name": rf"(?<![\p{{L}}0-9_])(?=\p{{Lu}})(?:(?:{'|'.join(FIRST_NAMES)})(?=[ -]{_PARTICLES}\p{{Lu}})|(?<=(?:{_TITLE}|{_NAMED}) ){_CAPITAL})"
             rf"(?:-{_CAPITAL})?(?: (?:\p{{Lu}}\.|{_PARTICLES}{_CAPITAL})){{0,3}}",
     "address": rf"(?<![\p{{L}}0-9_])(?:[0-9]{{1,5}}[A-Za-z]?,? (?!The |This |A )(?:(?:{_CAPITAL}|[0-9]{{1,3}}(?:st|nd|rd|th)|[NSEW]\.?) ){{1,3}}?{_STREET}(?!\p{{L}})\.?"
@@ -144,9 +144,11 @@ def _votes(kind: str, value: Column, lead: Column) -> list[Column]:
             value.rlike(f"{_TOWN}$")]
 
 
-def candidate_spans(text: str, base: str) -> Column:
+def candidate_spans(text: str, base: str, given: str) -> Column:
     """Possible private data outside the ``base`` spans, with the voters' votes and, for secrets, a length class.
 
+    ``given`` holds the values given to credential words, in a column so that a text is searched for them once.
+
     A value given to a credential word is taken whole; it is a secret when it has a key's form, else a password.
     """
     def spans(hits: Column, kind: str) -> Column:
@@ -158,7 +160,6 @@ def candidate_spans(text: str, base: str) -> Column:
         free = F.filter(hits, lambda x: ~F.exists(base, lambda b: (b["start"] < x["end"]) & (x["start"] < b["end"])))
         return F.transform(free, vote).cast(f"array<{SPAN}>")
 
-    given = _hits(text, "password")
     keys = F.filter(_hits(text, "secret"), lambda x: ~F.exists(given, lambda g: (g["start"] < x["end"]) & (x["start"] < g["end"])))
     return F.concat(spans(F.concat(keys, F.filter(given, lambda x: x["value"].rlike(f"^{_KEY}$"))), "secret"),
                     spans(F.filter(given, lambda x: ~x["value"].rlike(f"^{_KEY}$")), "password"),
@@ -190,8 +191,11 @@ def fit_votes(counts: dict[tuple[int, ...], int], rounds: int = 50) -> set[tuple
 
 
 def _with_candidates(docs: DataFrame) -> DataFrame:
-    return (docs.withColumn("whole_text", F.coalesce("text", F.lit(""))).withColumn("base_found", base_spans("whole_text"))
-            .withColumn("candidates_found", candidate_spans("whole_text", "base_found")))
+    """Each document whole as ``row``, with its exact spans and its candidates."""
+    return (docs.select(F.struct("*").alias("row")).withColumn("whole_text", F.coalesce("row.text", F.lit("")))
+            .withColumn("base_found", base_spans("whole_text")).withColumn("given", _hits("whole_text", "password"))
+            .withColumn("candidates_found", candidate_spans("whole_text", "base_found", "given"))
+            .select("row", "base_found", "candidates_found"))
 
 
 def _all_spans(found: DataFrame) -> Column:
@@ -223,7 +227,7 @@ def find_private_data(docs: DataFrame) -> DataFrame:
     covers the exact kinds alone. Null and empty texts have no spans, other columns are
     ignored, and repeated rows are counted each.
     """
-    found = materialize(_with_candidates(docs.select("doc_id", "text")).select("doc_id", "base_found", "candidates_found"),
+    found = materialize(_with_candidates(docs.select("doc_id", "text")).select("row.doc_id", "base_found", "candidates_found"),
                         work_dir(docs.sparkSession, "spans"))
     counts = [F.expr(f"size(filter(base_found, x -> x.kind = '{k}'))").cast("long").alias(f"n_{k}") for k in EXACT_KINDS]
     return found.select("doc_id", *counts, F.sha2(_listed("base_found"), 256).alias("base_sha256"),
@@ -231,8 +235,14 @@ def find_private_data(docs: DataFrame) -> DataFrame:
 
 
 def redact(docs: DataFrame) -> DataFrame:
-    """``docs`` with each span replaced by its kind in brackets, and ``n_chars`` counted anew."""
-    found = _with_candidates(docs)
+    """``docs`` with each span replaced by its kind in brackets, and ``n_chars``, if there, counted anew.
+
+    Texts without spans stay as they are, null and empty ones too. Other columns are kept under any name,
+    repeated rows are each redacted, and an empty table gives an empty one. Texts are searched once: what was
+    found is written beside them before the votes are counted.
+    """
+    found = materialize(_with_candidates(docs), work_dir(docs.sparkSession, "found"))
+    found = found.select("row", _all_spans(found).alias("spans"), F.coalesce("row.text", F.lit("")).alias("whole_text"))
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
     def cut(state: Column, x: Column) -> Column:
@@ -240,13 +250,12 @@ def redact(docs: DataFrame) -> DataFrame:
         return F.when(x["start"] < state["at"], F.struct(F.greatest(state["at"], x["end"]).alias("at"), state["parts"].alias("parts"))).otherwise(
             F.struct(x["end"].alias("at"), F.concat(state["parts"], F.array(gap, F.concat(F.lit("["), F.upper(x["kind"]), F.lit("]")))).alias("parts")))
 
-    clean = F.aggregate("spans_found", start, cut, lambda s: F.concat(
+    clean = F.aggregate("spans", start, cut, lambda s: F.concat(
         F.array_join(s["parts"], ""), F.substring("whole_text", s["at"] + 1, F.length("whole_text"))))
-    cleaned = (found.withColumn("spans_found", _all_spans(found))
-               .withColumn("text", F.when(F.size("spans_found") > 0, clean).otherwise(F.col("text"))))
-    if "n_chars" in docs.columns:
-        cleaned = cleaned.withColumn("n_chars", F.when(F.size("spans_found") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars")))
-    return cleaned.select(*docs.columns)
+    cleaned = found.withColumn("clean", F.when(F.size("spans") > 0, clean))
+    row = F.col("row")
+    new = {"text": F.coalesce("clean", row["text"]), "n_chars": F.coalesce(F.length("clean").cast("long"), row["n_chars"])}
+    return cleaned.select(*(new[c].alias(c) if c in new else row[c].alias(c) for c in docs.columns))
 
 
 def private_data_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:

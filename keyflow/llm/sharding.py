@@ -46,7 +46,7 @@ def assign_shards(docs: DataFrame, shards: int = 8) -> DataFrame:
 
 
 def write_shards(docs: DataFrame, path: str, shards: int = 8) -> None:
-    """Write ``docs`` to a new folder ``path`` with one subfolder for each shard."""
+    """Write ``docs`` to a new folder ``path`` with one subfolder for each shard; a column ``shard`` of ``docs`` is replaced."""
     docs.withColumn("shard", jump_shard("doc_id", shards)).write.partitionBy("shard").parquet(path)
 
 
