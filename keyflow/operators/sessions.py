@@ -15,9 +15,9 @@ Step 2 sees one row per partial session, not one per input row.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 HOUR_US = 3_600_000_000
@@ -59,3 +59,40 @@ def gap_sessions(df: DataFrame, keys: Sequence[str], time_col: str, gap_ms: int,
     out_cols += [count_as] if count_as else []
     out_cols += list(sums)
     return merged.select(*out_cols)
+
+
+def with_sessions(df: DataFrame, key: str, clock: str, order: str, starts: int | Callable[[Column, Column], Column], slot: int,
+                  carry: Sequence[str] = ()) -> DataFrame:
+    """``df`` with ``session_start`` and, except on a session's first row, ``previous``: the row before it.
+
+    A session starts after a gap longer than ``starts``, or where ``starts(row before, row)`` is true.
+    ``clock`` is a whole number in the unit of gap and ``slot``, and ``order`` breaks its ties. Both rows and
+    ``previous`` hold ``clock`` and the ``carry`` columns. Rows are ordered within one key and slot at a time.
+    What a slot needs from those before it, their last row and the running session's start, comes from one
+    summary row per slot, so a very busy key is shared among tasks.
+    """
+    row, at = F.struct(clock, *carry), F.col(clock)
+
+    def opens(before: Column, now: Column) -> Column:
+        return F.coalesce(starts(before, now) if callable(starts) else now[clock] - before[clock] > starts, F.lit(False))
+
+    df = df.withColumn("_slot", F.floor(at / slot))
+    in_slot = Window.partitionBy(key, "_slot").orderBy(clock, order)
+    df = (df.withColumn("_before", F.lag(row).over(in_slot))
+          .withColumn("_opened", F.when(F.col("_before").isNotNull() & opens(F.col("_before"), row), at)))
+
+    slots = df.groupBy(key, "_slot").agg(F.min_by(row, F.struct(clock, order)).alias("_first"), F.max_by(row, F.struct(clock, order)).alias("_last"),
+                                         F.max("_opened").alias("_opened"))
+    by_slot = Window.partitionBy(key).orderBy("_slot")
+    slots = slots.withColumn("_earlier", F.lag("_last").over(by_slot))
+    fresh = F.when(F.col("_earlier").isNull() | opens(F.col("_earlier"), F.col("_first")), F.col("_first")[clock])
+    slots = slots.withColumn("_fresh", fresh).withColumn("_latest", F.coalesce("_opened", "_fresh"))
+    running = F.last("_latest", ignorenulls=True).over(by_slot.rowsBetween(Window.unboundedPreceding, -1))
+    slots = slots.select(key, "_slot", "_earlier", "_fresh", F.coalesce("_fresh", running).alias("_entered"))
+
+    so_far = F.max("_opened").over(in_slot.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    joined = df.withColumn("_so_far", so_far).join(slots, [key, "_slot"])
+    previous = F.when(F.col("_before").isNull(), F.when(F.col("_fresh").isNull(), F.col("_earlier"))).otherwise(
+        F.when(F.col("_opened").isNull(), F.col("_before")))
+    return joined.withColumn("previous", previous).withColumn("session_start", F.coalesce("_so_far", "_entered")).drop(
+        "_slot", "_before", "_opened", "_so_far", "_earlier", "_fresh", "_entered")

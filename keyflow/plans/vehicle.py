@@ -19,6 +19,9 @@ from keyflow.functions.telemetry_json import parse_telemetry_lines, unusual_line
 from keyflow.session import output_dir
 from keyflow.operators.alarms import Rule, detect
 from keyflow.operators.sequences import Step, match_sequences
+from keyflow.operators.sessions import HOUR_US, gap_sessions, with_sessions
+from keyflow.operators.thinning import thin_out
+from keyflow.sinks.delivery import deliver_whole, read_delivery
 from keyflow.sinks.tables import append_once, read_table
 from keyflow.sources.tables import read_feed
 
@@ -175,8 +178,6 @@ def vehicle_speed_sliding_max(spark: SparkSession, feed_dir: str, size: str = "6
 
 def vehicle_trip_sessions(spark: SparkSession, feed_dir: str, gap_ms: int = MINUTE_MS) -> DataFrame:
     """Trips per plate: a trip ends after ``gap_ms`` without messages; placeholders left out."""
-    from keyflow.operators.sessions import gap_sessions
-
     telemetry = parse_telemetry(read_feed(spark, feed_dir, "telemetry_feed")).where("parse_ok")
     trips = gap_sessions(telemetry.select("plate", "received_at"), ["plate"], "received_at", gap_ms,
                          count_as="messages")
@@ -184,6 +185,37 @@ def vehicle_trip_sessions(spark: SparkSession, feed_dir: str, gap_ms: int = MINU
                         F.col("session_end").alias("trip_end"), "messages")
 
 
+def trips(telemetry: DataFrame, gap_ms: int = MINUTE_MS) -> DataFrame:
+    """One row per trip: bounds and messages as in :func:`vehicle_trip_sessions`, metres driven, top speed and alarms.
+
+    Until the next message of a trip, a vehicle drives at the speed last reported.
+    """
+    rows = telemetry.where("parse_ok").select("plate", F.unix_micros("received_at").alias("u"), "msg_id", "speed")
+    rows = with_sessions(rows, "plate", "u", "msg_id", gap_ms * 1000, HOUR_US, carry=["speed"])
+    ms, before = F.floor(F.col("u") / 1000), F.floor(F.col("previous.u") / 1000)
+    driven = F.coalesce(F.greatest(F.col("previous.speed"), F.lit(0)) * (ms - before), F.lit(0))
+    # Alarms carry whole milliseconds, so each is counted at the first message of its millisecond.
+    fired = fire_alarms(telemetry).groupBy("plate", F.col("timestamp").alias("ms")).agg(F.count("*").alias("fired"))
+    rows = rows.select("plate", "session_start", "u", "speed", driven.alias("driven"), F.when(~ms.eqNullSafe(before), ms).alias("ms"))
+    return rows.join(fired, ["plate", "ms"], "left").groupBy("plate", "session_start").agg(
+        F.max("u").alias("last"), F.count("*").alias("messages"), F.sum("driven").alias("driven"), F.max("speed").alias("top_speed"),
+        F.coalesce(F.sum("fired"), F.lit(0)).alias("alarms")).select(
+        "plate", F.timestamp_micros("session_start").alias("trip_start"), F.timestamp_micros(F.col("last") + gap_ms * 1000).alias("trip_end"),
+        "messages", F.expr("driven div 3600").alias("distance_m"), "top_speed", "alarms")
+
+
+def trip_logbook(spark: SparkSession, feed_dir: str, out_dir: str | None = None, delivery: str = "logbook") -> DataFrame:
+    """Every vehicle's trips, delivered whole or not at all as ``delivery`` in ``out_dir`` and read back from there."""
+    out_dir = output_dir(spark, "logbook", out_dir)
+    deliver_whole(trips(parse_telemetry(read_feed(spark, feed_dir, "telemetry_feed"))), out_dir, delivery)
+    return read_delivery(spark, out_dir, delivery)
+
+
+def telemetry_archive(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The messages worth storing for long, each with the number of messages that it stands for."""
+    return thin_out(parse_telemetry(read_feed(spark, feed_dir, "telemetry_feed")).where("parse_ok"))
+
+
 def breakdowns(telemetry: DataFrame, warnings: int = 2, within_ms: int = 5 * MINUTE_MS) -> DataFrame:
     """Openings of a hood soon after engine warnings, per plate, with the first warning and their number."""
     found = match_sequences(telemetry, [Step(F.col("engine_warning"), warnings), Step(F.col("hood_open"))], within_ms)
