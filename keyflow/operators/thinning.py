@@ -7,10 +7,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import chain
 from operator import or_
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ FLAGS = ["engine_warning", "airbag_warning", "hood_open"]
 NUMBERS = ["speed", "engine_temperature", "fuel_level"]
 KEPT = ("msg_id bigint, received_at timestamp, plate string, engine_warning boolean, airbag_warning boolean, hood_open boolean, "
         "speed int, engine_temperature int, fuel_level int, stands_for bigint")
+_KEPT_MICROS = pa.schema([("msg_id", pa.int64()), ("received_at", pa.int64()), ("plate", pa.string()), *((c, pa.bool_()) for c in FLAGS),
+                          *((c, pa.int32()) for c in NUMBERS), ("stands_for", pa.int64())])
 
 
 class ThinOut:
@@ -47,6 +51,21 @@ class ThinOut:
             yield (*self.kept, self.count)
 
 
+def _thin_parts(batches: Iterator[pa.RecordBatch], limits: Sequence[int]) -> Iterator[pa.RecordBatch]:
+    """:class:`ThinOut` for each part of each plate's history, in rows sorted by plate, part and time."""
+    at, thin = None, ThinOut()
+    for batch in chain(batches, [None]):
+        kept = []
+        for row in batch.to_pylist() if batch else []:
+            if at != (at := (row["plate"], row["part"])):
+                kept.extend(thin.terminate())
+                thin = ThinOut()
+            kept.extend(thin.eval(row, *limits))
+        kept.extend(thin.terminate() if batch is None else [])
+        if kept:
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*kept), _KEPT_MICROS.types)], schema=_KEPT_MICROS)
+
+
 def register_thin_out(spark: SparkSession) -> None:
     """Make the SQL table function ``thin_out`` known to a session."""
     spark.udtf.register("thin_out", F.udtf(ThinOut, returnType=KEPT))
@@ -67,6 +86,7 @@ def thin_out(messages: DataFrame, speed: int = 20, engine_temperature: int = 5,
 
     rows = messages.select("msg_id", "received_at", "plate", *FLAGS, *NUMBERS, F.unix_micros("received_at").alias("u"))
     cut = with_sessions(rows, "plate", "u", "msg_id", surely_kept, HOUR_US, carry=FLAGS + NUMBERS)
-    parts = cut.withColumn("part", F.floor(F.col("session_start") / HOUR_US)).drop("u", "previous", "session_start")
-    table = parts.asTable().partitionBy("plate", "part").orderBy("received_at", "msg_id")
-    return F.udtf(ThinOut, returnType=KEPT)(table, *map(F.lit, limits.values()))
+    parts = cut.select("msg_id", F.col("u").alias("received_at"), "plate", *FLAGS, *NUMBERS, F.floor(F.col("session_start") / HOUR_US).alias("part"))
+    kept = (parts.repartition("plate", "part").sortWithinPartitions("plate", "part", "received_at", "msg_id")
+            .mapInArrow(lambda batches: _thin_parts(batches, list(limits.values())), KEPT.replace("timestamp", "bigint")))
+    return kept.withColumn("received_at", F.timestamp_micros("received_at"))
