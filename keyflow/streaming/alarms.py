@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from keyflow.operators.alarms import ALARM_SCHEMA, Rule, fold_key, mask_bits, rule_mask, rule_specs
 from keyflow.plans.vehicle import parse_telemetry, vehicle_rules
-from keyflow.streaming.keyed_state import keyed_fold
+from keyflow.streaming.keyed_state import many_keys_fold
 from keyflow.streaming.sinks import start_table_sink
 
 
@@ -42,7 +42,7 @@ def stream_alarms(telemetry: DataFrame, rules: list[Rule] | None = None) -> Data
                             "timestamp": np.asarray([t for _, t in fired], dtype=np.int64)})
         return new_state, out
 
-    return keyed_fold(narrow, ["plate"], ["u", "o"], _state_ddl(n_rules), step, ALARM_SCHEMA)
+    return many_keys_fold(narrow, ["plate"], ["u", "o"], _state_ddl(n_rules), step, ALARM_SCHEMA)
 
 
 def start_vehicle_alarms(feed_stream: DataFrame, alarms_table: str, checkpoint_dir: str,

@@ -3,7 +3,7 @@
 Time and session windows use a watermark on the event clock and append mode:
 each window is emitted once, after the stream has passed its end by ``delay``,
 and never changed. Count windows and running counts keep per-key state in
-:func:`keyflow.streaming.keyed_state.keyed_fold`. Every job writes through an
+the fold functions of :mod:`keyflow.streaming.keyed_state`. Every job writes through an
 exactly-once table sink with its own checkpoint, so a restart resumes where it
 stopped.
 """
@@ -23,7 +23,7 @@ from keyflow.functions.formatting import has_time
 from keyflow.plans import access, persons, temperature, words
 from keyflow.sinks.tables import append_once
 from keyflow.streaming.clock import stamp
-from keyflow.streaming.keyed_state import keyed_fold
+from keyflow.streaming.keyed_state import GROUPS, keyed_fold, many_keys_fold
 from keyflow.streaming.sinks import start_table_sink
 
 #: What names the occurrences of one word that are numbered together, and the lines of a file that make a part.
@@ -61,10 +61,6 @@ def start_access_sessions(feed_stream: DataFrame, table: str, checkpoint_dir: st
     return start_table_sink(access_sessions(feed_stream, delay=delay), table, checkpoint_dir, trigger)
 
 
-def _nan_max(values: np.ndarray) -> float:
-    return float("nan") if np.isnan(values).any() else float(values.max())
-
-
 def every_n_max_stream(reads: DataFrame, n: int = 5) -> DataFrame:
     """Per city, on every ``n``-th reading in arrival order, the maximum of those ``n`` readings.
 
@@ -73,30 +69,20 @@ def every_n_max_stream(reads: DataFrame, n: int = 5) -> DataFrame:
     """
     def step(state, rows: pd.DataFrame, key):
         count, top, first_ts, groups = state if state is not None else (0, None, None, 0)
-        out = []
         temps = rows["temperature"].to_numpy(dtype=np.float64)
-        stamps = rows["timestamp"].to_numpy(dtype=np.int64)
-        for t, ts in zip(temps, stamps):
-            if count == 0:
-                top, first_ts = t, int(ts)
-            else:
-                top = _nan_max(np.array([top, t]))
-            count += 1
-            if count == n:
-                groups += 1
-                # Exact text of the float: Arrow would turn a NaN in a pandas column into null.
-                out.append((key[0], groups, str(np.float32(top)), first_ts))
-                count, top, first_ts = 0, None, None
-        frame = pd.DataFrame(out, columns=["city", "group_no", "temperature_text", "timestamp"])
-        return (count, None if top is None else str(top), first_ts, groups), frame
-
-    def restore(state, rows, key):
-        if state is not None and state[1] is not None:
-            state = (state[0], float(state[1]), state[2], state[3])
-        return step(state, rows, key)
-
-    folded = keyed_fold(reads.select("city", "line_id", "temperature", "timestamp"), ["city"], ["line_id"],
-                        "count int, top string, first_ts bigint, groups bigint", restore,
+        starts = np.maximum(np.arange(-count, len(temps), n), 0)
+        tops, firsts = np.maximum.reduceat(temps, starts), rows["timestamp"].to_numpy(dtype=np.int64)[starts]
+        if count:
+            tops[0], firsts[0] = np.maximum(tops[0], float(top)), first_ts
+        full, count = divmod(count + len(temps), n)
+        # Exact text of the float: Arrow would turn a NaN in a pandas column into null.
+        frame = pd.DataFrame({"city": key[0], "group_no": groups + 1 + np.arange(full),
+                              "temperature_text": [str(t) for t in tops[:full].astype(np.float32)], "timestamp": firsts[:full]})
+        still_open = (str(float(tops[-1])), int(firsts[-1])) if count else (None, None)
+        return (count, *still_open, groups + full), frame
+
+    folded = many_keys_fold(reads.select("city", "line_id", "temperature", "timestamp"), ["city"], ["line_id"],
+                        "count int, top string, first_ts bigint, groups bigint", step,
                         "city string, group_no bigint, temperature_text string, timestamp bigint")
     return folded.select("city", "group_no", F.col("temperature_text").cast("float").alias("temperature"),
                          "timestamp")
@@ -121,7 +107,7 @@ def count_sliding_sum_stream(pair_rows: DataFrame, size: int = 10, every: int =
                 out.append((key[0], count, sum(recent)))
         return (count, recent), pd.DataFrame(out, columns=["key", "row_no", "value_sum"])
 
-    return keyed_fold(pair_rows.select("key", "line_id", "value"), ["key"], ["line_id"],
+    return many_keys_fold(pair_rows.select("key", "line_id", "value"), ["key"], ["line_id"],
                       "count bigint, recent array<bigint>", step, "key string, row_no bigint, value_sum bigint")
 
 
@@ -141,8 +127,9 @@ def _part_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def running_word_count_stream(files_stream: DataFrame) -> DataFrame:
     """Every token occurrence, and for each word and part of a file the word's total before that part.
 
-    Only one number per word and part goes through the word's state, so the occurrences of a very common
-    word are never gathered. :func:`count_occurrences` puts both kinds of rows of a micro-batch together.
+    Only one number per word and part goes through the state, so the occurrences of a very common
+    word are never gathered. Words are dealt to groups, whose totals are kept together.
+    :func:`count_occurrences` puts both kinds of rows of a micro-batch together.
     """
     toks = words.line_token_rows(words.file_lines(files_stream, keep=("modified_at",)), keep=("modified_at",))
     rows = toks.select(F.col("token").alias("word"), F.unix_micros("modified_at").alias("m"), "file_name",
@@ -150,12 +137,16 @@ def running_word_count_stream(files_stream: DataFrame) -> DataFrame:
     counts = rows.select(*PART).mapInArrow(_part_counts, "word string, m long, file_name string, part long, n long")
 
     def step(state, found: pd.DataFrame, key):
-        total = 0 if state is None else state[0]
-        parts = found.groupby(PART[1:], sort=True, as_index=False)["n"].sum()
-        upto = total + parts["n"].cumsum()
-        return (int(upto.iloc[-1]),), parts.assign(word=key[0], before=upto - parts["n"])[[*PART, "before"]]
-
-    before = keyed_fold(counts, ["word"], [], "total bigint", step, "word string, m long, file_name string, part long, before long")
+        totals = {} if state is None else dict(zip(*state))
+        parts = found.groupby(PART, sort=True, as_index=False)["n"].sum()
+        by_word = parts.groupby("word", sort=False)["n"]
+        earlier = parts["word"].map(lambda word: totals.get(word, 0)).astype("int64")
+        totals.update((earlier + by_word.transform("sum")).set_axis(parts["word"]).items())
+        return (list(totals), list(totals.values())), parts.assign(before=earlier + by_word.cumsum() - parts["n"])[[*PART, "before"]]
+
+    before = keyed_fold(counts.withColumn("group", F.pmod(F.xxhash64("word"), F.lit(GROUPS))), ["group"], [],
+                        "words array<string>, totals array<bigint>", step,
+                        "word string, m long, file_name string, part long, before long")
     return rows.unionByName(before, allowMissingColumns=True)
 
 

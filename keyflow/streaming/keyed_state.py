@@ -6,6 +6,10 @@ sorted by ``order_by``, and the stored state to a step function, which returns
 the new state and the output rows. State lives in the state store and is saved
 with the query's checkpoint, so a restart resumes with it.
 
+:func:`many_keys_fold` does the same for feeds with many keys. Calling Python and
+the state store costs milliseconds each time, so keys are dealt to a fixed number of
+groups, and each group's keys are folded in one call and kept in one state.
+
 Inside one micro-batch a key's rows are gathered and sorted in pandas, so a
 batch must fit a key's new rows in memory; size triggers accordingly.
 Across batches rows are taken in arrival order, so results equal the batch
@@ -16,10 +20,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
+
+#: Groups that keys are dealt to. A checkpoint holds one state per group, so a running job must keep the number.
+GROUPS = 256
 
 Step = Callable[[tuple | None, pd.DataFrame, tuple], tuple[tuple | None, pd.DataFrame]]
 
@@ -74,6 +83,37 @@ def keyed_fold(df: DataFrame, key: Sequence[str], order_by: Sequence[str], state
         statefulProcessor=processor, outputStructType=output_schema, outputMode="Append", timeMode="None")
 
 
+def many_keys_fold(df: DataFrame, key: Sequence[str], order_by: Sequence[str], state_schema: StructType | str,
+                   step: Step, output_schema: StructType | str) -> DataFrame:
+    """:func:`keyed_fold` for any number of keys: ``step`` is still called for one key at a time."""
+    key = list(key)
+    if isinstance(state_schema, str):
+        state_schema = StructType.fromDDL(state_schema)
+    states = (StructType().add("keys", ArrayType(StructType([df.schema[k] for k in key])))
+              .add("states", ArrayType(state_schema)))
+
+    def fold_group(kept, rows: pd.DataFrame, group: tuple):
+        known = {} if kept is None else dict(zip(map(tuple, kept[0]), map(tuple, kept[1])))
+        codes = rows.groupby(key, sort=False, dropna=False).ngroup().to_numpy()
+        by_key = np.argsort(codes, kind="stable")
+        rows = rows.drop(columns="key_group").take(by_key)
+        bounds = [0, *(np.flatnonzero(np.diff(codes[by_key])) + 1).tolist(), len(rows)]
+        found = []
+        for k, low, high in zip(rows[key].iloc[bounds[:-1]].itertuples(index=False, name=None), bounds, bounds[1:]):
+            k = tuple(None if pd.isna(x) else x for x in k)
+            state, out = step(known.get(k), rows.iloc[low:high].reset_index(drop=True), k)
+            if state is None:
+                known.pop(k, None)
+            else:
+                known[k] = tuple(state)
+            if out is not None and len(out):
+                found.append(out)
+        return (list(known), list(known.values())) if known else None, pd.concat(found, ignore_index=True) if found else None
+
+    grouped = df.withColumn("key_group", F.pmod(F.xxhash64(*key), F.lit(GROUPS)))
+    return keyed_fold(grouped, ["key_group"], order_by, states, fold_group, output_schema)
+
+
 def keyed_values(df: DataFrame, key: Sequence[str], order_by: Sequence[str], values: str,
                  fn: Callable[[dict, pd.DataFrame, tuple], pd.DataFrame], output_schema: str) -> DataFrame:
     """Run user function ``fn(values, rows, key)`` over each key's rows in order.
@@ -88,10 +128,10 @@ def keyed_values(df: DataFrame, key: Sequence[str], order_by: Sequence[str], val
         out = fn(kept, rows, key)
         return tuple(kept.get(n) for n in schema.names), out
 
-    return keyed_fold(df, key, order_by, schema, step, output_schema)
+    return many_keys_fold(df, key, order_by, schema, step, output_schema)
 
 
 def read_keyed_values(spark: SparkSession, checkpoint_dir: str) -> DataFrame:
     """Each key with its values, as the query that keeps ``checkpoint_dir`` last saved them."""
     state = spark.read.format("statestore").option("stateVarName", "fold").load(checkpoint_dir)
-    return state.select("key.*", "value.*")
+    return state.select(F.explode(F.arrays_zip("value.keys", "value.states")).alias("kept")).select("kept.keys.*", "kept.states.*")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keyflow.plans.vehicle import parse_telemetry
-from keyflow.streaming.keyed_state import keyed_fold
+from keyflow.streaming.keyed_state import many_keys_fold
 from keyflow.streaming.sinks import start_table_sink
 
 #: A longer pause between two messages adds no distance; slots of arrival time are this long.
@@ -70,7 +70,7 @@ def distances(telemetry: DataFrame) -> DataFrame:
                             F.unix_micros("received_at").alias("u"), "msg_id", "speed")
     slots = rows.repartition("plate", "slot").mapInArrow(
         _sum_up, "plate string, slot long, first_u long, last_u long, last_speed int, way long")
-    entries = keyed_fold(slots, ["plate"], ["slot"], "u long, speed int, way long", _enter,
+    entries = many_keys_fold(slots, ["plate"], ["slot"], "u long, speed int, way long", _enter,
                          "plate string, slot long, u long, speed int, way long")
     return rows.unionByName(entries, allowMissingColumns=True)
 
