@@ -2,14 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from keyflow.sinks.tables import append_once
 
 
+@contextmanager
+def state_for_cores(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside deal their state to two tasks for each core, not to all shuffle partitions.
+
+    Every task with state opens its own store in each micro-batch, which takes about half a second
+    even without rows. A query keeps the number that it first started with in its checkpoint.
+    """
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, min(int(before), max(8, 2 * spark.sparkContext.defaultParallelism)))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def start_table_sink(stream: DataFrame, table: str, checkpoint_dir: str, trigger: dict | None = None,
                      transform: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
     """Append every micro-batch to ``table`` as commit ``<batch id>``.
@@ -24,4 +41,5 @@ def start_table_sink(stream: DataFrame, table: str, checkpoint_dir: str, trigger
 
     writer = stream.writeStream.foreachBatch(_write).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(**(trigger or {"processingTime": "10 seconds"}))
-    return writer.start()
+    with state_for_cores(stream.sparkSession):
+        return writer.start()

@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -87,3 +88,20 @@ def test_thinning_takes_many_short_histories_in_one_call(spark):
         assert sorted(map(tuple, thinned.collect())) == [(*row, 5) for row in rows[:PLATES]]
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_state_is_dealt_to_the_cores_not_to_all_shuffle_partitions(spark):
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "64")
+    try:
+        lines = [(k, START, f"city{k % 40},{k}.0,{k}") for k in range(400)]
+        table, checkpoint, _ = _run(spark, jobs.start_city_every_five, schemas.LINE_FEED, lines[:203], lines[203:])
+        assert spark.conf.get(name) == "64"
+    finally:
+        spark.conf.set(name, before)
+    tasks = [p.name for p in (Path(checkpoint.removeprefix("file:")) / "state" / "0").iterdir() if p.name.isdigit()]
+    assert len(tasks) == 2 * spark.sparkContext.defaultParallelism
+    rows = read_table(spark, table, "city string, group_no bigint, temperature float, timestamp bigint").collect()
+    assert {(r.city, r.group_no, r.temperature, r.timestamp) for r in rows} == {
+        (f"city{c}", g + 1, c + 40.0 * (5 * g + 4), c + 200 * g) for c in range(40) for g in range(2)}
