@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from keyflow import schemas
 from keyflow.functions.text import content_lines, line_tokens
+from keyflow.operators.ingest import Field, parse_delimited
 from keyflow.plans import temperature
 from keyflow.sinks.tables import append_once, read_table
 from tests.conftest import data_dir
@@ -60,3 +61,17 @@ def test_temperature_profile_is_within_its_error(spark, folder):
         for p, value in ((0.05, r.low), (0.5, r.median), (0.95, r.high)):
             assert value in values and sum(v < value for v in values) <= (p + 0.01) * len(values)
             assert sum(v <= value for v in values) >= (p - 0.01) * len(values)
+
+
+def test_each_field_is_converted_without_the_fields_before_it(spark):
+    given = []
+
+    def number(text):
+        given.append(str(text))
+        return text.try_cast("int")
+
+    lines = spark.createDataFrame([("1,2,3",), ("1,x,3",), ("1,2",), (None,)], "line string")
+    fields = [Field(name, k, number) for k, name in enumerate("abc", 1)]
+    rows = parse_delimited(lines, "line", ",", fields, 3, []).collect()
+    assert [r._ok for r in rows] == [True, False, False, False] and tuple(rows[0])[1:4] == (1, 2, 3)
+    assert len(given) == 3 and not any("cast" in text.lower() for text in given)
