@@ -28,6 +28,8 @@ from keyflow.session import materialize, work_dir
 CHUNKS, CHUNK_VALUES, SKETCH_VALUES = 10, 4, 128
 #: Differing 4-bit values of 128 that candidates may have: 5 standard deviations over the mean at similarity 0.75.
 SKETCH_DISTANCE = 56
+#: Size of the filter that picks documents by id without a shuffle of texts; at most 1/64 as many rows are broadcast.
+FILTER_BITS = 1 << 26
 #: Rows of a bucket that meet in one task, and partners that each of them is first compared with.
 BLOCK_ROWS, NEAREST = 2048, 3
 
@@ -52,7 +54,7 @@ def _index_keys(values: np.ndarray) -> np.ndarray:
     chunks = chunks * _KEY_STEPS
     chunks ^= chunks >> np.uint64(31)
     chunks *= _KEY_STEPS[::-1]
-    return (chunks.sum(axis=2, keepdims=True) - chunks).reshape(len(values), -1).view(np.int64)
+    return (chunks.sum(axis=2, keepdims=True) - chunks).reshape(len(values), CHUNKS * CHUNK_VALUES).view(np.int64)
 
 
 def _sketches(values: np.ndarray) -> np.ndarray:
@@ -210,9 +212,21 @@ def _remaining_links(candidates: DataFrame, parts: DataFrame, docs: DataFrame) -
             .groupBy("cluster", "i", "j").applyInArrow(_exact_links, "a long, b long"))
 
 
+def _with_maybe(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` with a column ``_maybe``: true for all whose ``doc_id`` is in ``ids`` and for a few others.
+
+    The ids become bits of a filter of limited size, which is broadcast, so texts need no shuffle.
+    """
+    slot = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(FILTER_BITS))
+    place, bit = F.shiftright(slot, 6), F.expr("shiftleft(1L, CAST(_slot & 63 AS INT))")
+    filled = (ids.select(slot.alias("_slot")).groupBy(F.shiftright("_slot", 6).alias("_place")).agg(F.bit_or(bit).alias("_bits")))
+    found = docs.withColumn("_slot", slot).join(F.broadcast(filled), place == F.col("_place"), "left")
+    return found.withColumn("_maybe", F.coalesce(F.col("_bits").bitwiseAND(bit) != 0, F.lit(False))).drop("_slot", "_place", "_bits")
+
+
 def _shingled(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The full shingle sets of the documents whose ``doc_id`` is in ``ids``."""
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(ids.distinct(), "doc_id", "left_semi")
+    """The full shingle sets of the documents whose ``doc_id`` is in ``ids``, and of a few others."""
+    texts = _with_maybe(docs.select(F.col("doc_id").cast("long"), "text"), ids).where("_maybe").drop("_maybe")
     return materialize(texts.mapInArrow(_shingle, "doc_id long, shingles array<long>"), work_dir(docs.sparkSession, "shingles"))
 
 
@@ -284,8 +298,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 def deduplicate(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each group of near copies; rows without an id stay."""
-    copies = near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    copies = materialize(near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct(), work_dir(docs.sparkSession, "copies"))
+    marked = _with_maybe(docs, copies)
+    checked = marked.where("_maybe").join(copies, "doc_id", "left_anti")
+    return marked.where("NOT _maybe").select(*docs.columns).union(checked.select(*docs.columns))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,6 +45,28 @@ def test_near_duplicates_match_all_pairs(spark):
         (k, len(s), part[k], part[k] == k) for k, s in enumerate(sets)]
 
 
+def test_texts_are_picked_by_id_without_a_shuffle(spark):
+    docs = _docs(spark, [f"text {k}" for k in range(2000)]).union(spark.createDataFrame([(None, "no id", "s", "clash")], SCHEMA))
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        marked = near_dedup._with_maybe(docs, spark.range(0, 2000, 7).select(F.col("id").alias("doc_id")))
+        plan = marked._jdf.queryExecution().executedPlan().toString()
+        found = {r.doc_id for r in marked.where("_maybe").collect()}
+    finally:
+        spark.conf.set(threshold, before)
+    assert "SortMergeJoin" not in plan and marked.columns == [*docs.columns, "_maybe"]
+    assert set(range(0, 2000, 7)) <= found and len(found) < 400
+
+
+def test_deduplicate_keeps_one_of_each_group_and_rows_without_id(spark):
+    docs = _docs(spark, ["a b c d e f"] * 3 + ["g h i j k l", None, None]).union(
+        spark.createDataFrame([(None, "a b c d e f", "s", "clash")], SCHEMA))
+    rows = near_dedup.deduplicate(docs).collect()
+    assert sorted((-1 if r.doc_id is None else r.doc_id, r.key) for r in rows) == [(k, "clash") for k in (-1, 0, 3, 4, 5)]
+
+
 def test_remaining_links_reach_the_smallest_document(spark):
     words = [f"w{k}" for k in range(60)]
     family = [" ".join(words[:44] + [f"y{n}-{k}" for k in range(16)]) for n in range(6)]
