@@ -77,13 +77,12 @@ def start_top_speeds(feed_stream: DataFrame, table: str, checkpoint_dir: str,
     """Per plate in arrival order, named values ``messages`` and ``top_speed``: write each new top speed to ``table``."""
     rows = vehicle.parse_telemetry(feed_stream).where("parse_ok").select("plate", "received_at", "msg_id", "speed")
 
-    def follow(values: dict, pdf: pd.DataFrame, key: tuple) -> pd.DataFrame:
-        speed = pdf["speed"].to_numpy()
+    def follow(values: dict, found: dict[str, np.ndarray], key: tuple) -> dict:
+        speed = found["speed"]
         before = np.maximum.accumulate(np.concatenate(([values.get("top_speed", -(2 ** 31) - 1)], speed)))
         new, seen = np.flatnonzero(speed > before[:-1]), values.get("messages", 0)
-        values.update(messages=seen + len(pdf), top_speed=int(before[-1]))
-        return pd.DataFrame({"plate": key[0], "msg_id": pdf["msg_id"].to_numpy()[new],
-                             "top_speed": speed[new].astype(np.int32), "messages": seen + new + 1})
+        values.update(messages=seen + len(speed), top_speed=int(before[-1]))
+        return {"plate": [key[0]] * len(new), "msg_id": found["msg_id"][new], "top_speed": speed[new], "messages": seen + new + 1}
 
     out = keyed_values(rows, ["plate"], ["received_at", "msg_id"], "messages bigint, top_speed bigint", follow, TOP_SPEED)
     return start_table_sink(out, table, checkpoint_dir, trigger)

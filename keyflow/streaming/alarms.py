@@ -8,7 +8,6 @@ cut. Fired alarms are appended to the alarms table once per micro-batch.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,16 +30,14 @@ def stream_alarms(telemetry: DataFrame, rules: list[Rule] | None = None) -> Data
     narrow = telemetry.select("plate", F.unix_micros("received_at").alias("u"), F.col("msg_id").alias("o"),
                               rule_mask(rules).alias("mask"))
 
-    def step(state, rows: pd.DataFrame, key):
+    def step(state, rows: dict[str, np.ndarray], key):
         counters = [0] * n_rules if state is None else [state[2 * r] for r in range(n_rules)]
         last = [None] * n_rules if state is None else [state[2 * r + 1] for r in range(n_rules)]
-        clock = np.floor_divide(rows["u"].to_numpy(dtype=np.int64), 1000)
-        bits = mask_bits(rows["mask"].to_numpy(dtype=np.int64), n_rules)
+        clock = np.floor_divide(rows["u"], 1000)
+        bits = mask_bits(rows["mask"].astype(np.int64), n_rules)
         fired = fold_key(clock, bits, specs, counters, last)
         new_state = tuple(v for r in range(n_rules) for v in (counters[r], last[r]))
-        out = pd.DataFrame({"plate": [key[0]] * len(fired), "alarm_type": [a for a, _ in fired],
-                            "timestamp": np.asarray([t for _, t in fired], dtype=np.int64)})
-        return new_state, out
+        return new_state, {"plate": [key[0]] * len(fired), "alarm_type": [a for a, _ in fired], "timestamp": [t for _, t in fired]}
 
     return many_keys_fold(narrow, ["plate"], ["u", "o"], _state_ddl(n_rules), step, ALARM_SCHEMA)
 

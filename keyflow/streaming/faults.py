@@ -8,7 +8,6 @@ read from the query's saved state.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,10 +25,10 @@ _EPISODE_MICROS = "plate string, fault string, episode_no bigint, started bigint
 _VALUES = ", ".join(f"{fault}_{name} bigint" for fault in FAULTS for name in ("no", "started", "ended", "messages"))
 
 
-def _follow(values: dict, rows: pd.DataFrame, key: tuple) -> pd.DataFrame:
+def _follow(values: dict, rows: dict[str, np.ndarray], key: tuple) -> dict | None:
     """Episodes that end within ``rows``; ``values`` keeps each fault's last episode, open while it has messages."""
-    clock, ended = rows["u"].to_numpy(), []
-    for fault, shown in zip(FAULTS, mask_bits(rows["mask"].to_numpy(), len(FAULTS))):
+    clock, ended = rows["u"], []
+    for fault, shown in zip(FAULTS, mask_bits(rows["mask"], len(FAULTS))):
         no, start, end, messages = (values.get(f"{fault}_{x}") or 0 for x in ("no", "started", "ended", "messages"))
         if messages and not shown[0]:
             ended.append((key[0], fault, no, start, end, messages))
@@ -43,7 +42,7 @@ def _follow(values: dict, rows: pd.DataFrame, key: tuple) -> pd.DataFrame:
                 ended.append((key[0], fault, no, start, end, messages))
                 messages = 0
         values.update({f"{fault}_no": no, f"{fault}_started": start, f"{fault}_ended": end, f"{fault}_messages": messages})
-    return pd.DataFrame(ended, columns=["plate", "fault", "episode_no", "started", "ended", "messages"])
+    return dict(zip(("plate", "fault", "episode_no", "started", "ended", "messages"), zip(*ended))) or None
 
 
 def _episodes(rows: DataFrame, closed: bool) -> DataFrame:

@@ -67,19 +67,19 @@ def every_n_max_stream(reads: DataFrame, n: int = 5) -> DataFrame:
     State per city: readings in the open group, their maximum, the first
     reading's timestamp and the number of groups emitted so far.
     """
-    def step(state, rows: pd.DataFrame, key):
+    def step(state, rows: dict[str, np.ndarray], key):
         count, top, first_ts, groups = state if state is not None else (0, None, None, 0)
-        temps = rows["temperature"].to_numpy(dtype=np.float64)
+        temps = rows["temperature"].astype(np.float64)
         starts = np.maximum(np.arange(-count, len(temps), n), 0)
-        tops, firsts = np.maximum.reduceat(temps, starts), rows["timestamp"].to_numpy(dtype=np.int64)[starts]
+        tops, firsts = np.maximum.reduceat(temps, starts), rows["timestamp"][starts]
         if count:
             tops[0], firsts[0] = np.maximum(tops[0], float(top)), first_ts
         full, count = divmod(count + len(temps), n)
         # Exact text of the float: Arrow would turn a NaN in a pandas column into null.
-        frame = pd.DataFrame({"city": key[0], "group_no": groups + 1 + np.arange(full),
-                              "temperature_text": [str(t) for t in tops[:full].astype(np.float32)], "timestamp": firsts[:full]})
+        found = {"city": [key[0]] * full, "group_no": groups + 1 + np.arange(full),
+                 "temperature_text": [str(t) for t in tops[:full].astype(np.float32)], "timestamp": firsts[:full]}
         still_open = (str(float(tops[-1])), int(firsts[-1])) if count else (None, None)
-        return (count, *still_open, groups + full), frame
+        return (count, *still_open, groups + full), found
 
     folded = many_keys_fold(reads.select("city", "line_id", "temperature", "timestamp"), ["city"], ["line_id"],
                         "count int, top string, first_ts bigint, groups bigint", step,
@@ -97,15 +97,15 @@ def start_city_every_five(feed_stream: DataFrame, table: str, checkpoint_dir: st
 def count_sliding_sum_stream(pair_rows: DataFrame, size: int = 10, every: int = 3) -> DataFrame:
     """On every ``every``-th value of a key, the sum of its last ``size`` values; state keeps the count
     and the last ``size`` values."""
-    def step(state, rows: pd.DataFrame, key):
+    def step(state, rows: dict[str, np.ndarray], key):
         count, recent = (0, []) if state is None else (state[0], list(state[1] or []))
         out = []
-        for v in rows["value"].to_numpy(dtype=np.int64):
+        for v in rows["value"].tolist():
             count += 1
-            recent = (recent + [int(v)])[-size:]
+            recent = (recent + [v])[-size:]
             if count % every == 0:
                 out.append((key[0], count, sum(recent)))
-        return (count, recent), pd.DataFrame(out, columns=["key", "row_no", "value_sum"])
+        return (count, recent), dict(zip(("key", "row_no", "value_sum"), zip(*out))) or None
 
     return many_keys_fold(pair_rows.select("key", "line_id", "value"), ["key"], ["line_id"],
                       "count bigint, recent array<bigint>", step, "key string, row_no bigint, value_sum bigint")

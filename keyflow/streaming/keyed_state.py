@@ -8,7 +8,8 @@ with the query's checkpoint, so a restart resumes with it.
 
 :func:`many_keys_fold` does the same for feeds with many keys. Calling Python and
 the state store costs milliseconds each time, so keys are dealt to a fixed number of
-groups, and each group's keys are folded in one call and kept in one state.
+groups, and each group's keys are folded in one call and kept in one state. Making
+a DataFrame for each key takes as long, so a key's rows come and go as arrays.
 
 Inside one micro-batch a key's rows are gathered and sorted in pandas, so a
 batch must fit a key's new rows in memory; size triggers accordingly.
@@ -18,7 +19,7 @@ job when the source delivers each key's rows in order.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pandas as pd
@@ -32,6 +33,9 @@ GROUPS = 256
 
 Step = Callable[[tuple | None, pd.DataFrame, tuple], tuple[tuple | None, pd.DataFrame]]
 
+#: Columns by name, each an array, or a list or tuple of values.
+Columns = Mapping[str, Sequence]
+
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -83,10 +87,20 @@ def keyed_fold(df: DataFrame, key: Sequence[str], order_by: Sequence[str], state
         statefulProcessor=processor, outputStructType=output_schema, outputMode="Append", timeMode="None")
 
 
+def _end_to_end(parts: list[Sequence]) -> np.ndarray:
+    # Not arrays of text, which would cut off null characters at its end.
+    return np.concatenate([part if isinstance(part, np.ndarray) else np.asarray(part, dtype=object) for part in parts])
+
+
 def many_keys_fold(df: DataFrame, key: Sequence[str], order_by: Sequence[str], state_schema: StructType | str,
-                   step: Step, output_schema: StructType | str) -> DataFrame:
-    """:func:`keyed_fold` for any number of keys: ``step`` is still called for one key at a time."""
-    key = list(key)
+                   step: Callable[[tuple | None, dict[str, np.ndarray], tuple], tuple[tuple | None, Columns | None]],
+                   output_schema: str) -> DataFrame:
+    """:func:`keyed_fold` for any number of keys: ``step`` is still called for one key at a time.
+
+    It gets the key's rows as a dict of arrays, one for each column, and returns its output's columns
+    in the same way; None stands for no rows.
+    """
+    key, names = list(key), StructType.fromDDL(output_schema).names
     if isinstance(state_schema, str):
         state_schema = StructType.fromDDL(state_schema)
     states = (StructType().add("keys", ArrayType(StructType([df.schema[k] for k in key])))
@@ -98,32 +112,34 @@ def many_keys_fold(df: DataFrame, key: Sequence[str], order_by: Sequence[str], s
         by_key = np.argsort(codes, kind="stable")
         rows = rows.drop(columns="key_group").take(by_key)
         bounds = [0, *(np.flatnonzero(np.diff(codes[by_key])) + 1).tolist(), len(rows)]
-        found = []
+        columns, found = {name: column.to_numpy() for name, column in rows.items()}, []
         for k, low, high in zip(rows[key].iloc[bounds[:-1]].itertuples(index=False, name=None), bounds, bounds[1:]):
             k = tuple(None if pd.isna(x) else x for x in k)
-            state, out = step(known.get(k), rows.iloc[low:high].reset_index(drop=True), k)
+            state, out = step(known.get(k), {name: column[low:high] for name, column in columns.items()}, k)
             if state is None:
                 known.pop(k, None)
             else:
                 known[k] = tuple(state)
-            if out is not None and len(out):
+            if out is not None and len(out[names[0]]):
                 found.append(out)
-        return (list(known), list(known.values())) if known else None, pd.concat(found, ignore_index=True) if found else None
+        frame = pd.DataFrame({name: _end_to_end([out[name] for out in found]) for name in names}) if found else None
+        return (list(known), list(known.values())) if known else None, frame
 
     grouped = df.withColumn("key_group", F.pmod(F.xxhash64(*key), F.lit(GROUPS)))
     return keyed_fold(grouped, ["key_group"], order_by, states, fold_group, output_schema)
 
 
 def keyed_values(df: DataFrame, key: Sequence[str], order_by: Sequence[str], values: str,
-                 fn: Callable[[dict, pd.DataFrame, tuple], pd.DataFrame], output_schema: str) -> DataFrame:
+                 fn: Callable[[dict, dict[str, np.ndarray], tuple], Columns | None], output_schema: str) -> DataFrame:
     """Run user function ``fn(values, rows, key)`` over each key's rows in order.
 
     ``values`` declares the named values that a key keeps across rows, micro-batches and
     restarts. The function reads and sets them in its dict; those never set are missing.
+    ``rows`` and the result hold the columns as in :func:`many_keys_fold`.
     """
     schema = StructType.fromDDL(values)
 
-    def step(state, rows: pd.DataFrame, key: tuple):
+    def step(state, rows: dict[str, np.ndarray], key: tuple):
         kept = {} if state is None else {n: v for n, v in zip(schema.names, state) if v is not None}
         out = fn(kept, rows, key)
         return tuple(kept.get(n) for n in schema.names), out

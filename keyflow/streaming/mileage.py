@@ -51,17 +51,16 @@ def _sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_pandas(slots, preserve_index=False)
 
 
-def _enter(state, slots: pd.DataFrame, key: tuple):
+def _enter(state, slots: dict[str, np.ndarray], key: tuple):
     """The last message and the distance with which a plate enters each slot."""
     u, speed, way = state or (None, None, 0)
     entries = []
-    for slot in slots.itertuples():
-        entries.append((key[0], slot.slot, u, speed, way))
-        if u is not None and slot.first_u - u <= PAUSE_US:
-            way += max(speed, 0) * (slot.first_u // 1000 - u // 1000)
-        u, speed, way = int(slot.last_u), int(slot.last_speed), int(way + slot.way)
-    frame = pd.DataFrame(entries, columns=["plate", "slot", "u", "speed", "way"])
-    return (u, speed, way), frame.astype({"u": "Int64", "speed": "Int32"})
+    for slot, first_u, last_u, last_speed, driven_in in zip(*(slots[c].tolist() for c in ("slot", "first_u", "last_u", "last_speed", "way"))):
+        entries.append((key[0], slot, u, speed, way))
+        if u is not None and first_u - u <= PAUSE_US:
+            way += max(speed, 0) * (first_u // 1000 - u // 1000)
+        u, speed, way = last_u, last_speed, way + driven_in
+    return (u, speed, way), dict(zip(("plate", "slot", "u", "speed", "way"), zip(*entries)))
 
 
 def distances(telemetry: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ from keyflow.plans import hooks
 from keyflow.session import work_dir
 from keyflow.sinks.tables import read_table
 from keyflow.streaming import alarms, faults, jobs, mileage
-from keyflow.streaming.keyed_state import GROUPS
+from keyflow.streaming.keyed_state import GROUPS, keyed_values
+from keyflow.streaming.sinks import start_table_sink
 
 PLATES, START = 400, dt.datetime(2026, 3, 2)
 
@@ -77,6 +78,21 @@ def test_groups_of_five_go_on_in_the_next_batch(spark):
     assert Counter(map(tuple, rows)) == Counter(x for c in range(PLATES) for x in ((f"C{c}", 1, 9.5, c), (f"C{c}", 2, 8.5, 10_000 + 2 * PLATES + c)))
 
 
+def test_rows_of_each_key_come_and_go_as_arrays(spark):
+    def follow(values, rows, key):
+        values["seen"] = values.get("seen", 0) + len(rows["n"])
+        return {"k": [key[0]], "seen": [values["seen"]], "top": rows["n"][-1:]} if key[0] != "silent" else None
+
+    def start(stream, table, checkpoint, trigger):
+        return start_table_sink(keyed_values(stream, ["k"], ["n"], "seen long", follow, "k string, seen long, top long"), table, checkpoint, trigger)
+
+    # Made up for the test: one key ends with a null character.
+    keys = ["a", "long key", "b\0", None, "silent"]
+    table, _, _ = _run(spark, start, "k string, n long", [(k, n) for n in range(3) for k in keys], [(k, 9) for k in keys])
+    rows = read_table(spark, table, "k string, seen long, top long").collect()
+    assert Counter(map(tuple, rows)) == Counter((k, *found) for k in keys[:-1] for found in ((3, 2), (4, 9)))
+
+
 def test_thinning_takes_many_short_histories_in_one_call(spark):
     rows = [(n, START + dt.timedelta(seconds=n), f"P{n % PLATES}", False, False, False, 50 + n % 3, 60, 40) for n in range(5 * PLATES)]
     schema = ("msg_id long, received_at timestamp, plate string, engine_warning boolean, airbag_warning boolean, hood_open boolean, "
