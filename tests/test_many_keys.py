@@ -57,6 +57,26 @@ def test_vehicles_share_states(spark, job):
         assert faults.fault_episodes(spark, table, checkpoint).count() == 2 * PLATES
 
 
+def _busy_messages(first, past):
+    # Made up for the test: one vehicle sends a message a second.
+    fine = {"engineWarning": False, "airbagWarning": False, "hoodOpen": True, "speed": 60, "engineTemperature": 50, "fuelLevel": 40}
+    return _feed_rows([(n, "g", START + dt.timedelta(seconds=n), None, json.dumps({"plate": "P", **fine, "engineWarning": 1000 <= n < 2000}))
+                       for n in range(first, past)])
+
+
+def test_messages_of_a_busy_vehicle_reach_its_state_summed_up(spark, monkeypatch):
+    def count_rows(values, rows, key):
+        return {"plate": [key[0]], "fault": ["none"], "episode_no": [len(rows["u"])], "started": [0], "ended": [0], "messages": [0]}
+
+    table, checkpoint, _ = _run(spark, faults.start_fault_episodes, schemas.TELEMETRY_FEED, _busy_messages(0, 1500), _busy_messages(1500, 3000))
+    found = faults.fault_episodes(spark, table, checkpoint).select("fault", "episode_no", "started_at", "ended_at", "messages", "closed").collect()
+    at = [START + dt.timedelta(seconds=n) for n in range(3000)]
+    assert sorted(map(tuple, found)) == [("ENGINE_WARNING", 1, at[1000], at[1999], 1000, True), ("HOOD_OPENED", 1, at[0], at[2999], 3000, False)]
+    monkeypatch.setattr(faults, "_follow", count_rows)
+    table, _, _ = _run(spark, faults.start_fault_episodes, schemas.TELEMETRY_FEED, _busy_messages(0, 3000))
+    assert [r.episode_no for r in read_table(spark, table, faults.EPISODE).collect()] == [12]
+
+
 def test_words_share_states(spark):
     text = " ".join(f"w{n}" for n in range(1000))
     files = [[tuple({"file_name": name, "modified_at": START, "content": text}.get(c) for c in schemas.FILE_TABLE.names)] for name in ("a", "b")]
