@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,9 +18,10 @@ from pyspark.sql.streaming import StreamingQuery
 from keyflow.plans.vehicle import parse_telemetry
 from keyflow.streaming.keyed_state import many_keys_fold
 from keyflow.streaming.sinks import start_table_sink
+from keyflow.streaming.slots import ordered_slots, slot
 
-#: A longer pause between two messages adds no distance; slots of arrival time are this long.
-PAUSE_US, SLOT_US = 60_000_000, 300_000_000
+#: A longer pause between two messages adds no distance.
+PAUSE_US = 60_000_000
 #: Distances are whole numbers of km/h times milliseconds; a kilometre has this many.
 KILOMETRE = 3_600_000
 CHARGED_KM = 10
@@ -38,17 +38,19 @@ def driven(clock: str, speed: str, ordered: Window) -> Column:
 
 def _sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """First and last message of each plate and slot, and the distance between them."""
-    tables = [batch.to_pandas() for batch in batches]
-    if not sum(map(len, tables)):
+    found = ordered_slots(batches)
+    if found is None:
         return
-    rows = pd.concat(tables).sort_values(["plate", "u", "msg_id"], ignore_index=True)
-    clock, speed = rows["u"].to_numpy(np.int64), np.maximum(rows["speed"].to_numpy(np.int64), 0)
-    same = ((rows["plate"] == rows["plate"].shift()) & (rows["slot"] == rows["slot"].shift())).to_numpy()
-    gap = np.diff(clock, prepend=clock[0])
-    rows["way"] = np.where(same & (gap <= PAUSE_US), np.roll(speed, 1) * np.diff(clock // 1000, prepend=clock[0] // 1000), 0)
-    slots = rows.groupby(["plate", "slot"], as_index=False, sort=False).agg(
-        first_u=("u", "first"), last_u=("u", "last"), last_speed=("speed", "last"), way=("way", "sum"))
-    yield pa.RecordBatch.from_pandas(slots, preserve_index=False)
+    rows, first = found
+    clock, speed = rows["u"].to_numpy(), rows["speed"].to_numpy()
+    last = np.append(first[1:], len(clock)) - 1
+    millis = np.diff(clock // 1000, prepend=clock[0] // 1000)
+    way = np.where(np.diff(clock, prepend=clock[0]) <= PAUSE_US, np.maximum(np.roll(speed, 1), 0) * millis, 0)
+    way[first] = 0
+    slots = rows.select(["plate", "slot"]).take(first)
+    for name, column in (("first_u", clock[first]), ("last_u", clock[last]), ("last_speed", speed[last]), ("way", np.add.reduceat(way, first))):
+        slots = slots.append_column(name, pa.array(column))
+    yield from slots.to_batches()
 
 
 def _enter(state, slots: dict[str, np.ndarray], key: tuple):
@@ -65,13 +67,15 @@ def _enter(state, slots: dict[str, np.ndarray], key: tuple):
 
 def distances(telemetry: DataFrame) -> DataFrame:
     """Messages ``plate, slot, u, msg_id, speed``, and rows with the ``way`` driven before each plate and slot."""
-    rows = telemetry.select("plate", F.floor(F.unix_micros("received_at") / SLOT_US).alias("slot"),
-                            F.unix_micros("received_at").alias("u"), "msg_id", "speed")
-    slots = rows.repartition("plate", "slot").mapInArrow(
+    # Both uses of the rows take the same shuffled ones, so each line is read and parsed once. Spark sees that they
+    # are the same only while the rows stand second in the union.
+    rows = telemetry.select("plate", slot("received_at").alias("slot"), F.unix_micros("received_at").alias("u"), "msg_id",
+                            "speed").repartition("plate", "slot")
+    slots = rows.mapInArrow(
         _sum_up, "plate string, slot long, first_u long, last_u long, last_speed int, way long")
     entries = many_keys_fold(slots, ["plate"], ["slot"], "u long, speed int, way long", _enter,
                          "plate string, slot long, u long, speed int, way long")
-    return rows.unionByName(entries, allowMissingColumns=True)
+    return entries.unionByName(rows, allowMissingColumns=True)
 
 
 def charges(batch: DataFrame) -> DataFrame:

@@ -77,6 +77,19 @@ def test_messages_of_a_busy_vehicle_reach_its_state_summed_up(spark, monkeypatch
     assert [r.episode_no for r in read_table(spark, table, faults.EPISODE).collect()] == [12]
 
 
+def test_charges_read_each_message_once(spark):
+    queries = []
+
+    def start(stream, table, checkpoint, trigger):
+        queries.append(mileage.start_distance_charges(stream, table, checkpoint, trigger))
+        return queries[-1]
+
+    table, _, _ = _run(spark, start, schemas.TELEMETRY_FEED, _busy_messages(0, 1500), _busy_messages(1500, 3000))
+    assert [sum(p.numInputRows for p in query.recentProgress) for query in queries] == [1500, 1500]
+    # 60 km/h make 10 km in 600 s.
+    assert sorted((r.total_km, r.msg_id) for r in read_table(spark, table, mileage.CHARGE).collect()) == [(10 * k, 600 * k) for k in range(1, 5)]
+
+
 def test_words_share_states(spark):
     text = " ".join(f"w{n}" for n in range(1000))
     files = [[tuple({"file_name": name, "modified_at": START, "content": text}.get(c) for c in schemas.FILE_TABLE.names)] for name in ("a", "b")]
