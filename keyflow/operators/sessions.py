telemetry_archive: read and shuffle messages once to cut histories

Symptom: telemetry_archive parsed its feed twice and shuffled five times the size of its input.
Evidence: Finding where a vehicle's history can be cut takes two steps over the same rows. The join of the two filtered only one of them for rows without a time, so Spark did not see that their shuffles were equal and ran the scan, the parsing and the shuffle twice. Each shuffled row also held a second copy of its values, made for the comparison with the row before it.
Fix: with_sessions shuffles its rows once for both steps, without that copy, and leaves out rows without a time only after the join. It keeps all shuffle partitions, because merging the now smaller ones would give each task more rows to sort. Trips and page visits are cut by the same function; all results stay the same, for rows without a key or a time as well.
Effect: at 1 GB of input CPU 1230 -> 1148 s, shuffle 3.12 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.46 GB, longest task 49 -> 58 s, peak JVM execution memory of a task 403 -> 336 MB; at 6 GB of input CPU 6059 -> 4979 s, shuffle 18.72 -> 8.28 GB, spill 0.00 -> 0.00 GB, read 5.56 -> 2.78 GB, longest task 54 -> 55 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1259 -> 1122 s, shuffle 3.12 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.46 GB, longest task 52 -> 50 s, peak JVM execution memory of a task 403 -> 336 MB.

@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 HOUR_US = 3_600_000_000
+#: The slot of rows without a clock, before all others.
+NO_SLOT = -2 ** 63
 
 
 def _interval_us(us: Column) -> Column:
@@ -76,9 +78,15 @@ def with_sessions(df: DataFrame, key: str, clock: str, order: str, starts: int |
     def opens(before: Column, now: Column) -> Column:
         return F.coalesce(starts(before, now) if callable(starts) else now[clock] - before[clock] > starts, F.lit(False))
 
-    df = df.withColumn("_slot", F.floor(at / slot))
+    # The slots and the join below take the same shuffled rows, so the input is read and shuffled once. For that, no side may
+    # filter them on its own: rows without a clock get a slot too, and are left out only after the join.
+    # The number of partitions is given, or Spark would merge them by their size on disk to tasks that sort more rows at a time.
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    df = df.withColumn("_slot", F.coalesce(F.floor(at / slot), F.lit(NO_SLOT))).repartition(tasks, key, "_slot")
     in_slot = Window.partitionBy(key, "_slot").orderBy(clock, order)
-    df = (df.withColumn("_before", F.lag(row).over(in_slot))
+    # Column by column: the lag of a struct would be sorted with a second copy of each row.
+    before = F.struct(*(F.lag(c).over(in_slot).alias(c) for c in (clock, *carry)))
+    df = (df.withColumn("_before", F.when(F.lag(clock).over(in_slot).isNotNull(), before))
           .withColumn("_opened", F.when(F.col("_before").isNotNull() & opens(F.col("_before"), row), at)))
 
     slots = df.groupBy(key, "_slot").agg(F.min_by(row, F.struct(clock, order)).alias("_first"), F.max_by(row, F.struct(clock, order)).alias("_last"),
@@ -91,7 +99,7 @@ def with_sessions(df: DataFrame, key: str, clock: str, order: str, starts: int |
     slots = slots.select(key, "_slot", "_earlier", "_fresh", F.coalesce("_fresh", running).alias("_entered"))
 
     so_far = F.max("_opened").over(in_slot.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    joined = df.withColumn("_so_far", so_far).join(slots, [key, "_slot"])
+    joined = df.withColumn("_so_far", so_far).join(slots, [key, "_slot"]).where(at.isNotNull())
     previous = F.when(F.col("_before").isNull(), F.when(F.col("_fresh").isNull(), F.col("_earlier"))).otherwise(
         F.when(F.col("_opened").isNull(), F.col("_before")))
     return joined.withColumn("previous", previous).withColumn("session_start", F.coalesce("_so_far", "_entered")).drop(
